@@ -354,3 +354,13 @@ def write_loan_ids_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         raise RuntimeError(f"a second write into {path} should have failed")
     return out
+
+
+def approx_income_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate income quartiles and 99th percentile per loan status as stored.
+
+    Rank error is at most 1/10000 of each group's size, well inside 1%.
+    """
+    from ledgerline.operators.sketches import grouped_quantiles
+
+    return grouped_quantiles(raw_loans(spark, tables_dir), "applicant_income", "loan_status")
