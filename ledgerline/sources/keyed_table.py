@@ -37,10 +37,11 @@ class KeyedTable:
         self.buckets = int(buckets)
 
     def exists(self) -> bool:
+        """True once the table folder has been written (a dynamic overwrite leaves no marker file)."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS"))
+        return fs.exists(hpath)
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first contents, replacing nothing but this path."""
@@ -60,13 +61,12 @@ class KeyedTable:
         touched = [r[BUCKET] for r in changes.select(BUCKET).distinct().collect()]  # at most `buckets` ints
         if not touched:
             return
-        current = (self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-                   if self.exists() else None)
         new_rows = changes.drop(BUCKET)
-        if current is None:
-            merged = merge(None, new_rows)
-        else:
-            merged = merge(current.drop(BUCKET), new_rows)
+        if not self.exists():
+            self.create(merge(None, new_rows))
+            return
+        current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        merged = merge(current.drop(BUCKET), new_rows)
         merged = cut_lineage(merged.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets)))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

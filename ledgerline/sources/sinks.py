@@ -25,13 +25,19 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "err
 
 
 def write_lines_per_group(df: DataFrame, path: str, group_cols: list[str], order_cols: list[str],
-                          column: str = "value", mode: str = "errorifexists") -> None:
+                          column: str = "value", mode: str = "errorifexists",
+                          partitions: int | None = None) -> None:
     """Write text lines into one folder per group, lines in ``order_cols`` order.
 
     Rows of a group are hashed to one writer task and sorted there, so each
-    group folder gets a single file with its lines in order.
+    group folder gets a single file with its lines in order. The partition
+    count is given explicitly so adaptive execution cannot merge all groups
+    into one writer task.
     """
-    (df.repartition(*[F.col(c) for c in group_cols])
+    spark = df.sparkSession
+    tasks = partitions or max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (df.repartition(tasks, *[F.col(c) for c in group_cols])
        .sortWithinPartitions(*group_cols, *order_cols)
        .select(*group_cols, F.col(column).alias("value"))
        .write.mode(mode).partitionBy(*group_cols).option("lineSep", "\n").text(path))
