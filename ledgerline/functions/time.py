@@ -21,8 +21,20 @@ def _col(c: str | Column) -> Column:
 
 
 def as_instant(wall_clock: str | Column) -> Column:
-    """The instant whose UTC reading equals ``wall_clock``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(wall_clock)))
+    """The instant whose UTC reading equals ``wall_clock``, built from its fields."""
+    t = _col(wall_clock)
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                            F.date_part(F.lit("SECOND"), t), F.lit("UTC"))
+
+
+def wall_clock_micros(wall_clock: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``wall_clock``, read without any zone."""
+    return F.unix_micros(as_instant(wall_clock))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from wall-clock ``start`` to wall-clock ``end``, whatever the session zone."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def as_wall_clock(instant: str | Column) -> Column:

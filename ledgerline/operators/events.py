@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.time import micros_between
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -32,13 +34,6 @@ def purchases(events: DataFrame) -> DataFrame:
     return dedupe_events(events).where(F.col("item").isNotNull() & (F.col("qty") > 0))
 
 
-def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Microseconds from ``start`` to ``end`` for timestamps with or without zone."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding down, for signed longs."""
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
