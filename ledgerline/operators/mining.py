@@ -28,6 +28,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.layout import parallelism, spread
 from ledgerline.sources.storage import cut_lineage
 
 # Largest number of rows a join side may have to be broadcast to every task.
@@ -56,9 +57,9 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float, min_confidence: float =
     rules of the confidence it was fitted with.
     """
     fp = FPGrowth(itemsCol=items, minSupport=float(min_support), minConfidence=float(min_confidence))
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
-    return fp.fit(baskets.select(items))
+    data = baskets.select(items)
+    fp = fp.setNumPartitions(int(num_partitions or max(data.rdd.getNumPartitions(), parallelism(data))))
+    return fp.fit(data)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
@@ -109,8 +110,9 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     ``thresholds`` may supply precomputed ``group_cols, n, min_count`` rows.
     """
     group_cols = list(group_cols or [])
-    src, g = _with_group(baskets.select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
+    src, g = _with_group(spread(baskets).select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
                          group_cols)
+    src = cut_lineage(src)
     if thresholds is None:
         thresholds = group_thresholds(src, min_support, g)
     elif not group_cols:
@@ -144,12 +146,13 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     size = 1
     while max_size is None or size < max_size:
         size += 1
+        # candidates are a cheap explode of the materialised occurrences, so they
+        # are recomputed for the next level rather than written out
         cand = occ.select(*g, "items", F.posexplode("rest").alias("pos", "item"), "rest")
         cand = cand.select(
             *g,
             F.concat("items", F.array("item")).alias("items"),
             F.slice("rest", F.col("pos") + 2, F.size("rest") - F.col("pos") - 1).alias("rest"))
-        cand = cut_lineage(cand)
         frequent = (cand.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("freq"))
                     .join(thresholds, g)
                     .where(F.col("freq") >= F.col("min_count"))
@@ -161,8 +164,7 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
         if max_size is not None and size >= max_size:
             break
         keys = _bounded(frequent.select(*g, "items"))
-        occ = cand.where(F.size("rest") > 0).join(keys, [*g, "items"], "left_semi")
-        occ = cut_lineage(occ)
+        occ = cut_lineage(cand.where(F.size("rest") > 0).join(keys, [*g, "items"], "left_semi"))
         if occ.isEmpty():
             break
     return _finish(levels, group_cols)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 CONF_KEY = "spark.checkpoint.dir"
 
@@ -57,7 +58,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its lineage.
 
-    Reliable checkpoints survive the loss of executors, unlike local ones.
+    Reliable checkpoints survive the loss of executors, unlike local ones. The
+    rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the count and again for the checkpoint files.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
