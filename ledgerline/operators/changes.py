@@ -31,9 +31,14 @@ VERSION = "_version"
 DELETED = "_deleted"
 
 
-def dedupe_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id``."""
-    return changes.dropDuplicates(["change_id"])
+def dedupe_changes(changes: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``change_id``, keeping ``columns`` (default: all).
+
+    Repeated deliveries are identical rows, so a ``distinct`` over the needed
+    columns removes them with a hash aggregation and a pruned scan.
+    """
+    cols = list(dict.fromkeys(["change_id", *(columns or changes.columns)]))
+    return changes.select(*cols).distinct()
 
 
 def version_of(changed_at: str = "changed_at", change_id: str = "change_id") -> F.Column:
@@ -96,7 +101,7 @@ def base_state(base: DataFrame) -> DataFrame:
 def late_changes(changes: DataFrame, min_delay_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Changes that arrived at least ``min_delay_micros`` after they happened."""
     delay = micros_between("changed_at", "ingested_at")
-    return (dedupe_changes(changes)
+    return (dedupe_changes(changes, ("loan_id", "changed_at", "ingested_at"))
             .select("change_id", "loan_id", "changed_at", "ingested_at", delay.alias("_delay"))
             .where(F.col("_delay") >= F.lit(min_delay_micros))
             .select("change_id", "loan_id", "changed_at", "ingested_at",

@@ -24,14 +24,22 @@ MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def dedupe_events(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event id; copies share every column, so any one is kept."""
-    return events.dropDuplicates([key])
+def dedupe_events(events: DataFrame, columns: list[str] | tuple[str, ...] | None = None,
+                  key: str = "event_id") -> DataFrame:
+    """One row per event id, keeping ``columns`` (default: all).
+
+    Copies of an event are identical rows, so a ``distinct`` over the key and
+    the needed columns removes them: it prunes the scan to those columns and
+    runs as a hash aggregation whose map side already collapses copies.
+    """
+    cols = list(dict.fromkeys([key, *(columns or events.columns)]))
+    return events.select(*cols).distinct()
 
 
-def purchases(events: DataFrame) -> DataFrame:
+def purchases(events: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Deduplicated scans of real items: item not NULL and quantity above zero."""
-    return dedupe_events(events).where(F.col("item").isNotNull() & (F.col("qty") > 0))
+    cols = None if columns is None else list(dict.fromkeys([*columns, "item", "qty"]))
+    return dedupe_events(events, cols).where(F.col("item").isNotNull() & (F.col("qty") > 0))
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -56,7 +64,7 @@ def checkout_baskets(events: DataFrame) -> DataFrame:
     ``day`` is the date of the basket's earliest purchase scan and ``value`` the
     items joined by single spaces (an item holding a space keeps it).
     """
-    scans = purchases(events).select("basket_id", "store_id", "item", "ts")
+    scans = purchases(events, ["basket_id", "store_id", "ts"]).select("basket_id", "store_id", "item", "ts")
     pairs = scans.groupBy("basket_id", "item").agg(F.min("ts").alias("first_ts"), F.min("store_id").alias("store_id"))
     baskets = collect_baskets(pairs, ["basket_id"], [F.min("store_id").alias("store_id"),
                                                     F.to_date(F.min("first_ts")).alias("day")])
@@ -69,7 +77,7 @@ def customer_bucket_baskets(events: DataFrame, bucket_days: int = 4) -> DataFram
 
     ``bucket = (day_of_month - 1) div bucket_days``; guests (NULL customer) are left out.
     """
-    scans = purchases(events).where(F.col("customer_id").isNotNull())
+    scans = purchases(events, ["customer_id", "ts"]).where(F.col("customer_id").isNotNull())
     keyed = scans.select(
         "customer_id", "item",
         F.month("ts").cast("int").alias("month"),
@@ -81,7 +89,7 @@ def customer_bucket_baskets(events: DataFrame, bucket_days: int = 4) -> DataFram
 def late_events(events: DataFrame, max_delay_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Events that arrived more than ``max_delay_micros`` after they happened."""
     delay = micros_between("ts", "ingest_ts")
-    return (dedupe_events(events)
+    return (dedupe_events(events, ["store_id", "ts", "ingest_ts"])
             .select("event_id", "store_id", "ts", "ingest_ts", delay.alias("_delay"))
             .where(F.col("_delay") > F.lit(max_delay_micros))
             .select("event_id", "store_id", "ts", "ingest_ts",
@@ -90,7 +98,8 @@ def late_events(events: DataFrame, max_delay_micros: int = MICROS_PER_DAY) -> Da
 
 def on_time_purchases(events: DataFrame, max_delay_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Purchase scans that arrived within ``max_delay_micros`` of happening."""
-    return purchases(events).where(micros_between("ts", "ingest_ts") <= F.lit(max_delay_micros))
+    return (purchases(events, ["store_id", "ts", "ingest_ts"])
+            .where(micros_between("ts", "ingest_ts") <= F.lit(max_delay_micros)))
 
 
 def hour_start(ts: str | Column) -> Column:
@@ -106,7 +115,7 @@ def hourly_item_counts(scans: DataFrame) -> DataFrame:
 
 
 def units_per_store_item(events: DataFrame) -> DataFrame:
-    return purchases(events).groupBy("store_id", "item").agg(F.sum("qty").cast("long").alias("units"))
+    return purchases(events, ["store_id"]).groupBy("store_id", "item").agg(F.sum("qty").cast("long").alias("units"))
 
 
 def window_memberships(baskets: DataFrame, day_col: str, window_days: int,

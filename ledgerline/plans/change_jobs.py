@@ -23,7 +23,8 @@ def loan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_loan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last change of every loan in the feed: its id, operation and time."""
-    latest = ops.latest_changes(ops.dedupe_changes(loan_changes(spark, tables_dir)), carry=("op",))
+    latest = ops.latest_changes(ops.dedupe_changes(loan_changes(spark, tables_dir), ("loan_id", "op", "changed_at")),
+                                carry=("op",))
     return latest.select("loan_id", F.col(f"{ops.VERSION}.change_id").alias("change_id"), "op",
                          F.col(f"{ops.VERSION}.changed_at").alias("changed_at"))
 
@@ -59,7 +60,7 @@ def loan_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     The history is written to a table keyed by ``change_id`` (rows with the
     same id are replaced, so a rerun leaves it unchanged) and read back.
     """
-    changes = ops.dedupe_changes(loan_changes(spark, tables_dir)).select("loan_id", "change_id", "op", "changed_at")
+    changes = ops.dedupe_changes(loan_changes(spark, tables_dir), ("loan_id", "op", "changed_at"))
     linked = with_successor(changes, "loan_id", ["changed_at", "change_id"], ["changed_at"])
     history = linked.select("loan_id", "change_id", "op",
                             F.col("changed_at").alias("valid_from"),

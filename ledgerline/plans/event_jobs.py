@@ -28,7 +28,7 @@ def purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event id, written as a table and read back."""
-    deduped = ops.dedupe_events(purchase_events(spark, tables_dir)).select(*EVENT_COLUMNS)
+    deduped = ops.dedupe_events(purchase_events(spark, tables_dir), EVENT_COLUMNS)
     path = f"{new_run_dir(spark, 'events-deduped')}/events"
     write_table(deduped, path)
     return spark.read.parquet(path)
@@ -96,7 +96,7 @@ def hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_customers_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct loyalty customers per item (exact below 200)."""
-    scans = ops.purchases(purchase_events(spark, tables_dir)).where(F.col("customer_id").isNotNull())
+    scans = ops.purchases(purchase_events(spark, tables_dir), ["customer_id"]).where(F.col("customer_id").isNotNull())
     return sketches.distinct_counts(scans, "item", "customer_id").withColumnRenamed("estimate", "customers")
 
 
