@@ -192,3 +192,18 @@ def write_daily_counts(counts: DataFrame, path: str) -> None:
     """Replace the partitions of the days present in ``counts``, leaving other days untouched."""
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+
+
+def rules_by_channel(spark: SparkSession, tables_dir: str, min_support: float = 0.2,
+                     min_confidence: float = 0.6) -> DataFrame:
+    """Rules mined separately for each checkout channel (till, self-checkout, online).
+
+    A basket belongs to the channel of its scans; all channels are mined in one
+    pass of the level-wise miner, each against its own basket count.
+    """
+    scans = ops.purchases(purchase_events(spark, tables_dir), ["basket_id", "channel"])
+    pairs = scans.select("basket_id", "channel", "item").distinct()
+    baskets = ops.collect_baskets(pairs, ["basket_id", "channel"]).select("channel", "items")
+    itemsets = mining.grouped_frequent_itemsets(baskets, min_support, ["channel"])
+    return mining.rules_from_itemsets(itemsets, min_confidence, ["channel"]) \
+        .select("channel", "antecedent", "consequent", "confidence")

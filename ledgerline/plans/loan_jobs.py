@@ -364,3 +364,22 @@ def approx_income_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.operators.sketches import grouped_quantiles
 
     return grouped_quantiles(raw_loans(spark, tables_dir), "applicant_income", "loan_status")
+
+
+def logistic_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve of the logistic model's probabilities on the test split.
+
+    The curve is computed without binning (``numBins=0``): MLlib sorts the
+    scores with a range-partitioned sort and accumulates the counts per
+    partition, so the area is exact and no step gathers the scores together.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    fitted = fit_on_training_split(spark, tables_dir, "logistic")
+    scored = fitted.model.transform(fitted.test)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="outcome",
+                                              metricName="areaUnderROC", numBins=0)
+    auc = evaluator.evaluate(scored)
+    rows = scored.count()
+    fitted.encoded.unpersist()
+    return spark.createDataFrame([(float(auc), int(rows))], "auc double, test_rows long")

@@ -191,3 +191,14 @@ def test_income_quantiles_within_rank_error(spark, small_tables):
         lo = np.searchsorted(values, r.value, side="left") + 1
         hi = np.searchsorted(values, r.value, side="right")
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (r.loan_status, r.q)
+
+
+def test_roc_auc_is_exact(spark, small_tables):
+    got = loan_jobs.logistic_roc_auc(spark, small_tables).first()
+    fitted = loan_jobs.fit_on_training_split(spark, small_tables, "logistic")
+    scored = classify.score(fitted.model, fitted.test).toPandas()
+    pos = scored[scored["outcome"] == 1]["probability"].to_numpy()
+    neg = scored[scored["outcome"] == 0]["probability"].to_numpy()
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert got.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
+    assert got.test_rows == len(scored)
