@@ -1,6 +1,7 @@
 """A Parquet table that takes keyed upserts by rewriting only the buckets it touches.
 
-Rows live in ``bucket=<n>`` partitions, ``n`` a hash of the key columns. An
+Rows live in ``bucket=<n>`` partitions, ``n`` a hash of the key columns, one
+file per bucket per write (each bucket is routed to a single writer). An
 upsert reads the buckets its rows hash to, lets a merge function combine old
 and new rows, materialises the result in the shared checkpoint folder and
 overwrites exactly those buckets (dynamic partition overwrite). Buckets the
@@ -30,11 +31,13 @@ def bucket_of(key_cols: list[str], buckets: int) -> F.Column:
 class KeyedTable:
     """A bucketed Parquet table at ``path`` keyed by ``key_cols``."""
 
-    def __init__(self, spark: SparkSession, path: str, key_cols: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key_cols: list[str], buckets: int | None = None):
+        """``buckets`` defaults to the session's shuffle parallelism; size it so a bucket stays well
+        within one task's memory (a table of ``T`` bytes holds about ``T / buckets`` per bucket)."""
         self.spark = spark
         self.path = path
         self.key_cols = list(key_cols)
-        self.buckets = int(buckets)
+        self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
 
     def exists(self) -> bool:
         """True once the table folder has been written (a dynamic overwrite leaves no marker file)."""
@@ -46,6 +49,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Write the table's first contents, replacing nothing but this path."""
         (rows.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets))
+         .repartition(F.col(BUCKET))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
 
     def read(self) -> DataFrame:
@@ -67,6 +71,7 @@ class KeyedTable:
             return
         current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
         merged = merge(current.drop(BUCKET), new_rows)
-        merged = cut_lineage(merged.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets)))
+        merged = cut_lineage(merged.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets))
+                             .repartition(F.col(BUCKET)))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
