@@ -57,7 +57,7 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float, min_confidence: float =
     rules of the confidence it was fitted with.
     """
     fp = FPGrowth(itemsCol=items, minSupport=float(min_support), minConfidence=float(min_confidence))
-    data = baskets.select(items)
+    data = spread(baskets.select(items))
     fp = fp.setNumPartitions(int(num_partitions or max(data.rdd.getNumPartitions(), parallelism(data))))
     return fp.fit(data)
 

@@ -19,13 +19,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from ledgerline.functions.loans import in_training_split, keyed_fold
 from ledgerline.operators import classify
 from ledgerline.operators import loans as ops
 from ledgerline.sources.sinks import write_ids, write_table
-from ledgerline.sources.storage import new_run_dir
+from ledgerline.sources.storage import cut_lineage, new_run_dir
 from ledgerline.sources.tables import bind_by_position, read_catalog_table, read_table
 
 log = logging.getLogger(__name__)
@@ -134,8 +133,13 @@ class Fitted:
 
 def fit_on_training_split(spark: SparkSession, tables_dir: str, model: str = "logistic",
                           swap_married_education: bool = False, **params) -> Fitted:
-    """Encode, split and fit; the encoded rows are persisted for reuse."""
-    enc = encoded_loans(spark, tables_dir, swap_married_education).persist(StorageLevel.MEMORY_AND_DISK)
+    """Encode, split and fit.
+
+    Nothing is cached here: the estimators cache their own training instances
+    for the iterations and release them afterwards, and scoring re-reads the
+    table, which costs one narrow pass.
+    """
+    enc = encoded_loans(spark, tables_dir, swap_married_education)
     train, test = train_test(enc)
     return Fitted(classify.fit(train, model, **params), enc, train, test)
 
@@ -190,7 +194,6 @@ def score_all_loans_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = classify.score(fitted.model, fitted.encoded).select("loanID", "probability", "prediction")
     path = f"{new_run_dir(spark, 'loan-scores')}/scores"
     write_table(scored, path, mode="overwrite")
-    fitted.encoded.unpersist()
     return spark.read.parquet(path)
 
 
@@ -221,7 +224,7 @@ def fit_linear_svm_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy of the three models and the credit-history rule on one split."""
-    enc = encoded_loans(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    enc = encoded_loans(spark, tables_dir)
     train, test = train_test(enc)
     parts = []
     for name in ("logistic", "random_forest", "linear_svm"):
@@ -233,7 +236,6 @@ def compare_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     rows = out.collect()  # four scalars, one per model
-    enc.unpersist()
     return spark.createDataFrame([(r["model"], float(r["accuracy"])) for r in rows], "model string, accuracy double")
 
 
@@ -244,9 +246,8 @@ def tune_logistic_reg_param(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     enc = encoded_loans(spark, tables_dir)
     train = enc.where(in_training_split("loanID", SPLIT_SEED, TRAIN_FRACTION)) \
-        .withColumn("fold", keyed_fold("loanID", FOLD_SEED, 5)).persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumn("fold", keyed_fold("loanID", FOLD_SEED, 5))
     results = classify.cross_validated_accuracy(train, "fold", list(REG_GRID), folds=5)
-    train.unpersist()
     return spark.createDataFrame(results, "reg double, mean_accuracy double")
 
 
@@ -280,13 +281,14 @@ def assess_loans(raw: DataFrame, model: str, risky_label: int, by: str = "outcom
     ``risky/`` and ``notRisky/``.
     """
     bound = bind_by_position(raw)
-    enc = ops.encode_complete(bound, swap_married_education).persist(StorageLevel.MEMORY_AND_DISK)
+    enc = ops.encode_complete(bound, swap_married_education)
     train, test = train_test(enc)
     fitted = classify.fit(train, model)
     risky = F.col(by).cast("int") == F.lit(int(risky_label))
     scored = classify.score(fitted, test).withColumn(
         "category", F.when(risky, F.lit("Risky")).otherwise(F.lit("Not risky")))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    # scored once, then reused by the accuracy, the counts and both exports
+    scored = cut_lineage(scored)
     acc = float(classify.accuracy(scored).first()["accuracy"])
     counts = classify.risk_counts(scored, risky_label, by)
     log.info("%s test accuracy: %s", model, acc)
@@ -381,5 +383,4 @@ def logistic_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               metricName="areaUnderROC", numBins=0)
     auc = evaluator.evaluate(scored)
     rows = scored.count()
-    fitted.encoded.unpersist()
     return spark.createDataFrame([(float(auc), int(rows))], "auc double, test_rows long")
