@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, StringType
 
 from ledgerline.functions.loans import in_training_split, indicator, is_nan_safe, parse_as
 
@@ -32,6 +32,22 @@ EXPECTED_VALUES = {
 }
 
 
+def encode_indicators(df: DataFrame, positives: dict[str, str]) -> DataFrame:
+    """Replace each named column by 1 where its text equals the given value exactly, else 0."""
+    return df.withColumns({c: indicator(c, v) for c, v in positives.items()})
+
+
+def parse_columns(df: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """Convert columns through their text to the given types; bad text fails under ANSI mode."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({c: parse_as(c, fields[c], t) for c, t in types.items()})
+
+
+def preview(df: DataFrame, order_by: list[str] | None = None, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a repeatable order (all columns, in order, by default)."""
+    return df.orderBy(*(order_by or df.columns)).limit(n)
+
+
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Rows with no NULL in any column and no NaN in any floating column.
 
@@ -82,9 +98,16 @@ def with_split(encoded: DataFrame, key: str = KEY, seed: int = 42, train_fractio
         "split", F.when(in_training_split(key, seed, train_fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
-def split_train_test(encoded: DataFrame, key: str = KEY, seed: int = 42,
+def split_train_test(encoded: DataFrame, key: str | None = KEY, seed: int = 42,
                      train_fraction: float = 0.9) -> tuple[DataFrame, DataFrame]:
-    """Disjoint, exhaustive keyed split; rows sharing a key share a side."""
+    """Disjoint, exhaustive split; with a ``key``, rows sharing a key share a side.
+
+    Without a key this falls back to ``randomSplit``, whose sides move with the
+    partitioning of the input; the keyed form does not.
+    """
+    if key is None:
+        train, test = encoded.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+        return train, test
     inside = in_training_split(key, seed, train_fraction)
     return encoded.where(inside), encoded.where(~inside)
 

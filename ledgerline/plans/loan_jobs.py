@@ -75,8 +75,7 @@ def loan_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_loans(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` encoded loans by loan id, then the other columns in order."""
-    enc = encoded_loans(spark, tables_dir)
-    return enc.orderBy(*enc.columns).limit(n)
+    return ops.preview(encoded_loans(spark, tables_dir), n=n)
 
 
 def loan_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:

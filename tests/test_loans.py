@@ -202,3 +202,25 @@ def test_roc_auc_is_exact(spark, small_tables):
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     assert got.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
     assert got.test_rows == len(scored)
+
+
+def test_generic_indicators_and_parsing(spark):
+    from pyspark.sql.types import DoubleType, IntegerType
+
+    df = spark.createDataFrame([("Yes", "1", "2.5"), ("yes", "0", "0.1")], "m string, c string, x string")
+    enc = ops.encode_indicators(df, {"m": "Yes"})
+    assert [r.m for r in enc.collect()] == [1, 0]
+    parsed = ops.parse_columns(df, {"c": IntegerType(), "x": DoubleType()})
+    assert [(r.c, r.x) for r in parsed.collect()] == [(1, 2.5), (0, 0.1)]
+    bad = spark.createDataFrame([("1.5",)], "c string")
+    with pytest.raises(Exception):
+        ops.parse_columns(bad, {"c": IntegerType()}).collect()
+
+
+def test_unkeyed_split_is_disjoint_and_exhaustive(spark, small_tables):
+    enc = loan_jobs.encoded_loans(spark, small_tables).withColumn("row", F.monotonically_increasing_id())
+    enc = enc.cache()
+    train, test = ops.split_train_test(enc, key=None, seed=3)
+    assert train.count() + test.count() == enc.count()
+    assert train.join(test, "row").count() == 0
+    enc.unpersist()
