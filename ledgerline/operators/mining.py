@@ -112,7 +112,7 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     group_cols = list(group_cols or [])
     src, g = _with_group(spread(baskets).select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
                          group_cols)
-    src = cut_lineage(src)
+    src = cut_lineage(src.withColumn("_basket", F.monotonically_increasing_id()))
     if thresholds is None:
         thresholds = group_thresholds(src, min_support, g)
     elif not group_cols:
@@ -120,8 +120,8 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     thresholds = _bounded(cut_lineage(thresholds.select(*g, "min_count")))
 
     # level 1: items held by enough baskets of their group
-    singles = (src.select(*g, F.explode("items").alias("item"))
-               .groupBy(*g, "item").agg(F.count(F.lit(1)).alias("freq"))
+    exploded = src.select(*g, "_basket", F.explode("items").alias("item"))
+    singles = (exploded.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("freq"))
                .join(thresholds, g)
                .where(F.col("freq") >= F.col("min_count"))
                .drop("min_count"))
@@ -130,11 +130,11 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     if max_size == 1:
         return _finish(levels, group_cols)
 
-    # each basket reduced to its frequent items (still sorted)
-    frequent_per_group = _bounded(cut_lineage(
-        singles.groupBy(*g).agg(F.array_sort(F.collect_list("item")).alias("frequent"))))
-    reduced = (src.join(frequent_per_group, g)
-               .select(*g, F.array_intersect("items", "frequent").alias("items"))
+    # each basket reduced to its frequent items: a semi-join on (group, item)
+    # and a regroup per basket, so no list of frequent items is ever collected
+    frequent_items = _bounded(singles.select(*g, "item"))
+    reduced = (exploded.join(frequent_items, [*g, "item"], "left_semi")
+               .groupBy(*g, "_basket").agg(F.array_sort(F.collect_list("item")).alias("items"))
                .where(F.size("items") >= 2))
 
     # occurrences: an itemset found in a basket plus the basket's items after its last one
