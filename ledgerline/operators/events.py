@@ -47,11 +47,6 @@ def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
-def basket_item_pairs(scans: DataFrame, basket_cols: list[str]) -> DataFrame:
-    """Distinct ``(basket, item)`` pairs with the pair's earliest event time."""
-    return scans.groupBy(*basket_cols, "item").agg(F.min("ts").alias("first_ts"))
-
-
 def collect_baskets(pairs: DataFrame, basket_cols: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
     """Each basket's distinct items, ascending by code point."""
     aggs = [F.array_sort(F.collect_list("item")).alias("items")] + list(extra_aggs or [])

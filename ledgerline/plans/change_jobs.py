@@ -14,9 +14,6 @@ from ledgerline.sources.keyed_table import KeyedTable
 from ledgerline.sources.storage import new_run_dir
 from ledgerline.sources.tables import read_table
 
-LOAN_OUTPUT = list(ops.LOAN_COLUMNS)
-
-
 def loan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loan_updates")
 
