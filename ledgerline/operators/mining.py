@@ -34,6 +34,16 @@ from ledgerline.sources.storage import cut_lineage
 # Largest number of rows a join side may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Candidate rows one level of the level-wise miner may generate before it
+# refuses to go on: past this the frequent itemsets themselves are too many to
+# list (a group with a tiny basket count and one long basket makes every subset
+# frequent). The miner raises instead of truncating the answer.
+CANDIDATE_LIMIT = 200_000_000
+
+
+class ItemsetExplosion(RuntimeError):
+    """The frequent itemsets asked for are too many to enumerate."""
+
 _GROUP = "_group"
 
 
@@ -101,13 +111,17 @@ def group_thresholds(baskets: DataFrame, min_support: float, group_cols: list[st
 
 def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols: list[str] | None = None,
                               items: str = "items", max_size: int | None = None,
-                              thresholds: DataFrame | None = None) -> DataFrame:
+                              thresholds: DataFrame | None = None,
+                              candidate_limit: int = CANDIDATE_LIMIT) -> DataFrame:
     """Frequent itemsets of every basket group against the group's own threshold.
 
     ``baskets`` has one row per basket: the group columns and an array of
     distinct items. Returns the group columns, ``items`` (code-point order) and
     ``freq``. ``max_size`` stops the search after itemsets of that size.
     ``thresholds`` may supply precomputed ``group_cols, n, min_count`` rows.
+    Before each level the number of candidates it would generate is read off
+    the materialised occurrences; above ``candidate_limit`` the search stops
+    with :class:`ItemsetExplosion` rather than exhaust memory.
     """
     group_cols = list(group_cols or [])
     src, g = _with_group(spread(baskets).select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
@@ -146,6 +160,11 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     size = 1
     while max_size is None or size < max_size:
         size += 1
+        pending = occ.agg(F.sum(F.size("rest"))).first()[0] or 0
+        if pending > candidate_limit:
+            raise ItemsetExplosion(
+                f"level {size} would generate {pending} candidate rows (limit {candidate_limit}); "
+                "raise the support: some group's threshold makes too many itemsets frequent")
         # candidates are a cheap explode of the materialised occurrences, so they
         # are recomputed for the next level rather than written out
         cand = occ.select(*g, "items", F.posexplode("rest").alias("pos", "item"), "rest")
