@@ -92,9 +92,9 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
         "confidence", "lift", "support")
 
 
-def _bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when its (materialised) row count is within ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= limit else df
 
 
 def _with_group(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
@@ -126,7 +126,7 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     group_cols = list(group_cols or [])
     src, g = _with_group(spread(baskets).select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
                          group_cols)
-    src = cut_lineage(src.withColumn("_basket", F.monotonically_increasing_id()))
+    src = spread(cut_lineage(src.withColumn("_basket", F.monotonically_increasing_id())))
     if thresholds is None:
         thresholds = group_thresholds(src, min_support, g)
     elif not group_cols:
@@ -155,12 +155,15 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     occ = reduced.select(*g, F.posexplode("items").alias("pos", "item"), "items")
     occ = occ.select(*g, F.array("item").alias("items"),
                      F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1).alias("rest"))
-    occ = cut_lineage(occ.where(F.size("rest") > 0))
+    occ = spread(cut_lineage(occ.where(F.size("rest") > 0)))
 
     size = 1
     while max_size is None or size < max_size:
         size += 1
+        # rows the next level will generate, read off the materialised occurrences
         pending = occ.agg(F.sum(F.size("rest"))).first()[0] or 0
+        if pending == 0:
+            break
         if pending > candidate_limit:
             raise ItemsetExplosion(
                 f"level {size} would generate {pending} candidate rows (limit {candidate_limit}); "
@@ -177,15 +180,14 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
                     .where(F.col("freq") >= F.col("min_count"))
                     .drop("min_count"))
         frequent = cut_lineage(frequent)
-        if frequent.isEmpty():
+        found = frequent.count()
+        if found == 0:
             break
         levels.append(frequent)
         if max_size is not None and size >= max_size:
             break
-        keys = _bounded(frequent.select(*g, "items"))
-        occ = cut_lineage(cand.where(F.size("rest") > 0).join(keys, [*g, "items"], "left_semi"))
-        if occ.isEmpty():
-            break
+        keys = _bounded(frequent.select(*g, "items"), rows=found)
+        occ = spread(cut_lineage(cand.where(F.size("rest") > 0).join(keys, [*g, "items"], "left_semi")))
     return _finish(levels, group_cols)
 
 

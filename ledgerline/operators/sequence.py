@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ledgerline.sources.storage import cut_lineage
+from ledgerline.sources.storage import cut_lineage_keep_layout
 
 
 def with_successor(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
@@ -27,9 +27,11 @@ def with_successor(df: DataFrame, key: str, order_cols: list[str], carry: list[s
     the last row of a key. ``order_cols`` must make the order total.
     """
     spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism,
-                          int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = cut_lineage(df.repartitionByRange(n, key, *order_cols).sortWithinPartitions(key, *order_cols))
+    # without an explicit count adaptive execution may merge neighbouring ranges,
+    # which keeps the order and sizes partitions to the data
+    ranged = (df.repartitionByRange(partitions, key, *order_cols) if partitions
+              else df.repartitionByRange(key, *order_cols))
+    ordered = cut_lineage_keep_layout(ranged.sortWithinPartitions(key, *order_cols))
 
     head_cols = [key, *carry]
     heads = (ordered.groupBy(F.spark_partition_id().alias("pid"))

@@ -32,12 +32,12 @@ class KeyedTable:
     """A bucketed Parquet table at ``path`` keyed by ``key_cols``."""
 
     def __init__(self, spark: SparkSession, path: str, key_cols: list[str], buckets: int | None = None):
-        """``buckets`` defaults to the session's shuffle parallelism; size it so a bucket stays well
-        within one task's memory (a table of ``T`` bytes holds about ``T / buckets`` per bucket)."""
+        """``buckets`` defaults to the cluster's core count; size it so a bucket stays well within
+        one task's memory (a table of ``T`` bytes holds about ``T / buckets`` per bucket)."""
         self.spark = spark
         self.path = path
         self.key_cols = list(key_cols)
-        self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = int(buckets or max(spark.sparkContext.defaultParallelism, 1))
 
     def exists(self) -> bool:
         """True once the table folder has been written (a dynamic overwrite leaves no marker file)."""

@@ -56,7 +56,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and forget its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written table.
+
+    The plan runs once; adaptive execution sizes the written files, and the
+    read-back is split by file size, so tiny intermediates do not carry
+    hundreds of near-empty partitions into later steps. A table in the shared
+    folder survives the loss of executors. The folder belongs to this run.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/ledgerline/stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cut_lineage_keep_layout(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably, keeping its partitions and their row order.
 
     Reliable checkpoints survive the loss of executors, unlike local ones. The
     rows are cached while the checkpoint is written, so the plan runs once

@@ -34,6 +34,30 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_p
             .option("latestFirst", "false").parquet(folder))
 
 
+def state_partitions(spark: SparkSession, count: int | None):
+    """Start queries with ``count`` state partitions (fixed in the checkpoint from the first start).
+
+    Streaming state is split by the shuffle partition count in force when a
+    query first starts; size it to the cluster's cores rather than to batch
+    shuffles. The session setting is restored afterwards.
+    """
+    from contextlib import contextmanager
+
+    @contextmanager
+    def scope():
+        key = "spark.sql.shuffle.partitions"
+        if count is None:
+            yield
+            return
+        old = spark.conf.get(key)
+        spark.conf.set(key, str(count))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, old)
+    return scope()
+
+
 def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
