@@ -147,3 +147,30 @@ def test_late_events_use_whole_seconds(spark):
     got = {r.event_id: r.delay_seconds for r in late_events(df).collect()}
     assert got == {1: 86400, 3: 2 * 86400 + 1}
     assert not math.isnan(got[1])
+
+
+def test_replayed_and_reordered_batches_leave_the_table_unchanged(spark):
+    t = dt.datetime(2026, 1, 1)
+    schema = ("change_id long, loan_id string, op string, changed_at timestamp_ntz, gender string, married string, "
+              "dependents string, education string, self_employed string, applicant_income double, "
+              "coapplicant_income double, loan_amount double, loan_amount_term double, credit_history int, "
+              "property_area string, loan_status string")
+    filler = ("Yes", "0", "Graduate", "No", 1.0, 0.0, 1.0, 360.0, 1, "Urban", "Y")
+    feed = spark.createDataFrame([
+        (1, "A", "I", t, "Male") + filler,
+        (2, "A", "U", t + dt.timedelta(hours=1), "Female") + filler,
+        (3, "B", "I", t, "Male") + filler,
+        (4, "B", "D", t + dt.timedelta(hours=2), None) + (None,) * 11,
+    ], schema)
+
+    def state_after(batches):
+        table = KeyedTable(spark, f"{new_run_dir(spark, 'test-replay')}/loans", ["loan_id"], buckets=3)
+        for ids in batches:
+            part = feed.where(F.col("change_id").isin(ids))
+            table.upsert(change_ops.versioned_state(change_ops.latest_changes(part)), change_ops.keep_newest)
+        return sorted((r.loan_id, r.gender) for r in change_ops.live_rows(table.read()).collect())
+
+    once = state_after([[1, 2, 3, 4]])
+    assert once == [("A", "Female")]
+    assert state_after([[1, 2, 3, 4], [1, 2, 3, 4]]) == once
+    assert state_after([[4], [2], [1, 3], [2, 4]]) == once
