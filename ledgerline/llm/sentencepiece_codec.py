@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -240,8 +241,8 @@ def model_file(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.mode
 
 def _chunks(column: pa.Array, most: int) -> Iterator[pa.Array]:
     """Slices of a column of texts or lists of about ``most`` elements each."""
-    sizes = pa.compute.fill_null(
-        pa.compute.binary_length(column) if pa.types.is_string(column.type) else pa.compute.list_value_length(column), 0)
+    sizes = pc.fill_null(
+        pc.binary_length(column) if pa.types.is_string(column.type) else pc.list_value_length(column), 0)
     block = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) // most
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(column)]
     for a, b in zip(cuts, cuts[1:]):
@@ -281,7 +282,7 @@ def decode_ids(df: DataFrame, model: str, ids: str = "ids", text: str = "decoded
         codec = _codec(content)
         for batch in batches:
             for at, part in _chunks(batch.column(ids), CHUNK_CHARS):
-                sizes = pa.compute.fill_null(pa.compute.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+                sizes = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
                 flat = part.flatten().to_numpy(zero_copy_only=False)
                 texts = codec.decode(flat, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
                 rows = batch.slice(at, len(part))
