@@ -30,7 +30,7 @@ _PROBE = " a  bﬁ ½"
 class PieceCodec:
     """Encodes and decodes texts with the pieces of one model file."""
 
-    def __init__(self, model: str | bytes, max_words: int = 400_000):
+    def __init__(self, model: str | bytes, max_words: int = 150_000):
         """``model`` is a path or the file's content; ``max_words`` bounds the table of known words."""
         import sentencepiece
 
@@ -231,7 +231,7 @@ def _codec(content: bytes) -> PieceCodec:
 
 _CODECS: dict[bytes, PieceCodec] = {}
 #: Characters of text that are encoded at a time.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def model_file(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> str:
