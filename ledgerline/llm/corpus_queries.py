@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import sentencepiece_codec, sharding
+from ledgerline.llm import sentencepiece_codec, sharding, toxicity
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
+TOXIC_FROM = 0.3
 
 
 def _digest(text: Column) -> Column:
@@ -45,3 +46,23 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.assign_shards(documents, "doc_id", [1.0] * SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), "grown_shard")
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, chosen by id, whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.SubwordModel:
+    """Train on a bounded sample of the labelled documents that aren't held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out())
+    documents = read_table(spark, tables_dir, "documents")
+    return toxicity.fit(toxicity.training_texts(documents, labels, "doc_id", "text", "toxic"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity; ``predicted`` is 1 from a score of 0.3."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_texts(documents, toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

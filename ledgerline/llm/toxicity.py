@@ -25,7 +25,7 @@ GRAMS = (3, 4, 5, 6)
 #: Rows of the vector table; n-grams are hashed into it.
 BUCKETS = 1 << 17
 #: Labelled texts that training reads at most.
-SAMPLE_TEXTS = 8_000
+SAMPLE_TEXTS = 5_000
 #: Words whose scores a task keeps for reuse.
 KNOWN_WORDS = 300_000
 
@@ -41,7 +41,7 @@ class SubwordModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         bucket, owner = subwords(words)
-        return np.bincount(owner, self.weights[bucket], len(words)) / np.maximum(np.bincount(owner, minlength=len(words)), 1)
+        return np.bincount(owner, self.weights[bucket], len(words))
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             inside = word[:len(code) - n + 1] == word[n - 1:]
             mixed = rolling[inside] * np.uint64(0x9E3779B97F4A7C15)
             buckets.append((mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32))
-            owners.append(word[:len(code) - n + 1][inside])
+            owners.append(word[:len(code) - n + 1][inside].astype(np.int32))
     return (np.concatenate(buckets), np.concatenate(owners)) if buckets else (np.zeros(0, np.int32), np.zeros(0, np.int64))
 
 
@@ -72,8 +72,13 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
-def training_texts(labelled: DataFrame, text: str, label: str, most: int = SAMPLE_TEXTS) -> pd.DataFrame:
-    """Distinct words with their counts and the label, of at most ``most`` rows in hash order of their text."""
+def training_texts(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str,
+                   most: int = SAMPLE_TEXTS) -> pd.DataFrame:
+    """Distinct words with their counts and the label, of at most ``most`` labelled texts.
+
+    The sample is the first rows of ``labels`` in hash order of ``key``; only
+    labels 0 and 1 count. NULL texts have no words.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,64 +86,79 @@ def training_texts(labelled: DataFrame, text: str, label: str, most: int = SAMPL
             yield pd.DataFrame({"words": [list(c.index) for c in counts], "times": [c.tolist() for c in counts],
                                 "label": batch["label"]})
 
-    chosen = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-              .where("label in (0, 1)").orderBy(F.xxhash64("text"), "label").limit(most))
-    return chosen.mapInPandas(count, "words array<string>, times array<int>, label int").toPandas()
+    chosen = (labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+              .orderBy(F.xxhash64("key"), "key", "label").limit(most))
+    return (texts.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+            .select("text", "label").mapInPandas(count, "words array<string>, times array<int>, label int").toPandas())
 
 
-def fit(texts: pd.DataFrame, dimensions: int = 8, epochs: int = 12, batch: int = 250, rate: float = 0.5,
-        seed: int = 7) -> SubwordModel:
-    """Train vectors and softmax by mini-batches with per-parameter step sizes.
+def _telling(held_by: np.ndarray, positives: float, texts: int, min_texts: int, least_evidence: float) -> np.ndarray:
+    """Emphasis of each n-gram: 0 unless its texts differ in their labels from all texts, and more if it is rare.
 
-    Without texts of both labels the share of label 1 is the score of every text.
+    ``held_by`` counts the texts of either label that hold it. The difference
+    is measured in standard deviations of what chance would give.
+    """
+    held, share = held_by.sum(axis=0), positives / texts
+    chance = np.sqrt(np.maximum(held * share * (1 - share) * (1 - held / texts), 1e-9))
+    telling = (held >= min_texts) & (np.abs(held_by[1] - held * share) >= least_evidence * chance)
+    return np.where(telling, np.sqrt(texts / np.maximum(held, 1)), 0.0)
+
+
+def fit(texts: pd.DataFrame, dimensions: int = 8, epochs: int = 12, batch: int = 250, rate: float = 0.3,
+        min_texts: int = 10, least_evidence: float = 4.0, seed: int = 7) -> SubwordModel:
+    """Train vectors and softmax together, by mini-batches with a step size for each parameter.
+
+    N-grams in fewer than ``min_texts`` texts, and those that tell nothing
+    about the label, get no vector, so that texts aren't learnt by heart.
+    Without texts of both labels, the smoothed share of label 1 scores every text.
     """
     label = texts["label"].to_numpy(np.float64)
-    share = (label.sum() + 0.5) / (len(label) + 1.0)
-    bias = float(np.log(share / (1 - share)))
+    prior = (label.sum() + 0.5) / (len(label) + 1.0)
+    bias = float(np.log(prior / (1 - prior)))
     if not 0 < label.sum() < len(label):
         return SubwordModel(np.zeros(BUCKETS, np.float32), bias)
-    random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
-    softmax = random.normal(0, 1, dimensions)
-    vector_steps, softmax_steps, bias_steps = np.full(BUCKETS, 1e-6), np.full(dimensions, 1e-6), 1e-6
     # The words of all texts as numbers, and the n-grams of each word, one after another.
     word, words = pd.factorize(np.concatenate([np.asarray(x, object) for x in texts["words"]]))
     times = np.concatenate([np.asarray(x, np.float32) for x in texts["times"]])
     sizes = texts["words"].map(len).to_numpy()
     begins = np.cumsum(sizes) - sizes
-    bucket, of = subwords(words.tolist())
-    bucket = bucket[np.argsort(of, kind="stable")]
-    grams = np.bincount(of, minlength=len(words))
-    grams_begin = np.cumsum(grams) - grams
-    part = 1 / np.maximum(grams, 1)
+    bucket, grams = _by_word(*subwords(words.tolist()), len(words))
+    held_by = np.zeros((2, BUCKETS))
+    for i, own in enumerate(np.split(word, begins[1:])):
+        held_by[int(label[i]), np.unique(bucket[runs(grams[own], grams[own + 1] - grams[own])])] += 1
+    emphasis = _telling(held_by, label.sum(), len(label), min_texts, least_evidence)
+    kept = np.flatnonzero(emphasis[bucket])
+    bucket, grams = _by_word(bucket[kept], np.searchsorted(grams, kept, side="right") - 1, len(words))
+
+    random = np.random.default_rng(seed)
+    vectors = random.normal(0, 0.01, (BUCKETS, dimensions))
+    softmax = random.normal(0, 1, dimensions)
+    vector_steps, softmax_steps, bias_steps = np.full(BUCKETS, 1e-6), np.full(dimensions, 1e-6), 1e-6
     for _ in range(epochs):
         for rows in np.array_split(random.permutation(len(label)), -(-len(label) // batch)):
             entries = runs(begins[rows], sizes[rows])
             owner = np.repeat(np.arange(len(rows)), sizes[rows])
             weight = times[entries] / np.maximum(np.bincount(owner, times[entries], len(rows)), 1)[owner]
-            seen, entry_word = np.unique(word[entries], return_inverse=True)
-            gram = bucket[runs(grams_begin[seen], grams[seen])]
-            of = np.repeat(np.arange(len(seen)), grams[seen])
-            pooled = np.empty((len(rows), dimensions))
-            for d in range(dimensions):
-                of_word = np.bincount(of, vectors[gram, d], len(seen)) * part[seen]
-                pooled[:, d] = np.bincount(owner, weight * of_word[entry_word], len(rows))
-            error = 1 / (1 + np.exp(-(pooled @ softmax * SCALE + bias))) - label[rows]
-            of_word = np.bincount(entry_word, weight * error[owner], len(seen)) * part[seen]
-            slope = np.bincount(gram, of_word[of], BUCKETS) * SCALE
+            held = grams[word[entries] + 1] - grams[word[entries]]
+            gram = bucket[runs(grams[word[entries]], held)]
+            owner, weight = np.repeat(owner, held), np.repeat(weight, held) * emphasis[gram]
+            pooled = np.stack([np.bincount(owner, weight * vectors[gram, d], len(rows)) for d in range(dimensions)], 1)
+            error = 1 / (1 + np.exp(-(pooled @ softmax + bias))) - label[rows]
+            slope = np.bincount(gram, weight * error[owner], BUCKETS)
             touched = np.flatnonzero(slope)
-            vector_steps[touched] += slope[touched] ** 2 * (softmax @ softmax) / dimensions
-            by_softmax = pooled.T @ error * SCALE
-            vectors[touched] -= (rate * slope[touched] / np.sqrt(vector_steps[touched]))[:, None] * softmax * 0.1
+            vector_steps[touched] += slope[touched] ** 2
+            vectors[touched] -= (rate * slope[touched] / np.sqrt(vector_steps[touched]))[:, None] * softmax
+            by_softmax = pooled.T @ error
             softmax_steps += by_softmax**2
-            softmax -= 0.1 * rate * by_softmax / np.sqrt(softmax_steps)
+            softmax -= 0.05 * by_softmax / np.sqrt(softmax_steps)
             bias_steps += error.sum() ** 2
-            bias -= 0.1 * rate * error.sum() / np.sqrt(bias_steps)
-    return SubwordModel((vectors @ softmax * SCALE).astype(np.float32), float(bias))
+            bias -= 0.05 * error.sum() / np.sqrt(bias_steps)
+    return SubwordModel((emphasis * (vectors @ softmax)).astype(np.float32), float(bias))
 
 
-#: Averages over hundreds of words are small; this brings them to the size of log-odds.
-SCALE = 20.0
+def _by_word(bucket: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams sorted by their word, and where each word's begin (one more than words)."""
+    return bucket[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=words))])
 
 
 def score_texts(df: DataFrame, model: SubwordModel, text: str = "text", score: str = "score") -> DataFrame:
