@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import sentencepiece_codec, sharding, toxicity
+from ledgerline.llm import decontamination, quality, sentencepiece_codec, sharding, toxicity, url_rules
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
 TOXIC_FROM = 0.3
+URL_RULES = [
+    url_rules.UrlRule("allow", "com/"), url_rules.UrlRule("block", "example.com/en/"),
+    url_rules.UrlRule("allow", "www.example.com/en/"), url_rules.UrlRule("block", "net/es/"),
+    url_rules.UrlRule("block", "net/fr/"),
+]
 
 
 def _digest(text: Column) -> Column:
@@ -66,3 +71,35 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_texts(documents, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document and keep those that no quality rule rejects.
+
+    Documents of under 50 words, or with over half their words in repeated runs,
+    fail without asking the other rules.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality.order_rules(quality.base_measures(documents.limit(quality.SAMPLE_ROWS)), quality.text_rules())
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality.base_measures(documents).withColumn("base_failed", base_failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        F.when(F.col("base_failed"), False).otherwise(quality.cascade(rules)).alias("kept"))
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find benchmark passages of 13 words in every document.
+
+    A document is contaminated if they cover a twentieth of its words.
+    """
+    found = decontamination.contamination(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        _digest(F.concat_ws(",", "items")).alias("items_sha256"), "contaminated")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL and the pages it is equivalent to."""
+    pages = read_table(spark, tables_dir, "pages")
+    judged = url_rules.judge_urls(pages.select("page_id", "url"), URL_RULES, url_rules.page_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
