@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, quality, sentencepiece_codec, sharding, toxicity, url_rules
+from ledgerline.llm import decontamination, jaccard_join, quality, sentencepiece_codec, sharding, toxicity, url_rules
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
@@ -103,3 +103,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     judged = url_rules.judge_urls(pages.select("page_id", "url"), URL_RULES, url_rules.page_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents that are linked by sharing three quarters of their shingles."""
+    return jaccard_join.link_texts(read_table(spark, tables_dir, "documents"))
