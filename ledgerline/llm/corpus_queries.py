@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, quality, sentencepiece_codec, sharding, toxicity, url_rules
+from ledgerline.llm import decontamination, jaccard_join, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
@@ -108,3 +108,10 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that are linked by sharing three quarters of their shingles."""
     return jaccard_join.link_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every 200-byte passage that occurs more than once in all documents."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
