@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules
+from ledgerline.llm import decontamination, jaccard_join, page_text, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
@@ -115,3 +115,10 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(documents).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = page_text.extract_text(pages, page_text.learn_weights(pages, "page_id"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
