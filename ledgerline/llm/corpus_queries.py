@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, page_text, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules
+from ledgerline.llm import decontamination, jaccard_join, licences, page_text, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
@@ -53,14 +53,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), "grown_shard")
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """A quarter of all documents, chosen by id, whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.SubwordModel:
     """Train on a bounded sample of the labelled documents that aren't held out."""
-    labels = read_table(spark, tables_dir, "labels").where(~_held_out())
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
     documents = read_table(spark, tables_dir, "documents")
     return toxicity.fit(toxicity.training_texts(documents, labels, "doc_id", "text", "toxic"))
 
@@ -69,7 +69,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity; ``predicted`` is 1 from a score of 0.3."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_texts(documents, toxicity_model(spark, tables_dir))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -122,3 +122,11 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = page_text.extract_text(pages, page_text.learn_weights(pages, "page_id"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find licence notices in every document: how many lines hold one, and of which families."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = licences.scan(documents, licences.fit(licences.corpus_lines(documents, "doc_id")))
+    return found.select("doc_id", "n_lines", F.size("notices").cast("long").alias("n_notices"),
+                        F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")

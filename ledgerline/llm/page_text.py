@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,9 +185,10 @@ def extract_text(pages: DataFrame, weights: dict[str, float], page: str = "html"
     kept = pages.drop(*({text} - {page}))
     schema = T.StructType([f for f in kept.schema.fields if f.name != page] + [T.StructField(text, T.StringType())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(content, weights) for content in batch[page]]
-            yield batch.drop(columns=page).assign(**{text: found})
+            found = pa.array([main_text(content.as_py(), weights) for content in batch.column(page)], pa.string())
+            columns = {name: batch.column(name) for name in batch.schema.names if name != page}
+            yield pa.RecordBatch.from_pydict(columns | {text: found})
 
-    return kept.mapInPandas(run, schema)
+    return kept.mapInArrow(run, schema)

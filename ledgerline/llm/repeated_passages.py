@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -225,3 +226,29 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             .withColumn("n_removed", (F.length("_body") - F.length("kept")).cast("long"))
             .withColumn("n_spans", F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long"))
             .drop("_body", "spans", *(["key"] if key != "key" else [])))
+
+
+def remove_from_text(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+    """``df`` with its repeated passages cut out of ``text``; a character that loses a byte goes whole.
+
+    All rows stay, also those that lose their whole text. NULL stays NULL.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = []
+            for whole, spans in zip(batch.column(text).to_pylist(), batch.column("spans").to_pylist()):
+                data, at, parts = whole.encode(), 0, []
+                for span in spans:
+                    parts.append(data[at:span["begin"]].decode(errors="ignore"))
+                    at = span["end"]
+                left.append("".join([*parts, data[at:].decode(errors="ignore")]))
+            columns = {name: batch.column(name) for name in schema.names} | {text: pa.array(left, pa.string())}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = df.schema
+    spans = cut_lineage(repeated_spans(df, key, text, length).withColumnRenamed(key, "_key"))
+    small = (spans.agg(F.sum(F.size("spans") * 8)).first()[0] or 0) <= SENT_TO_ALL
+    found = df.join(F.broadcast(spans) if small else spans, F.col(key) == F.col("_key"), "left").drop("_key")
+    whole = found.where("spans is null").drop("spans")
+    return whole.unionByName(found.where("spans is not null").mapInArrow(cut, schema))

@@ -22,19 +22,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """The distinct shingles of each text, in no order.
+def hash_words(raw: list[bytes], between: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts and where they start, and how many words come before each text ends.
 
-    Words stand between white space, A to Z in lower case. A text of fewer words
-    than a shingle has one for all of them; NULL and blank texts have none.
+    ``between`` tells for each byte whether it stands between words. Starts count
+    from the first text, with one byte between texts.
     """
-    raw = [(text or "").encode() for text in texts]
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
-    white = _WHITE[data]
+    white = between[data]
     edges = np.diff(white.astype(np.int8), prepend=1)
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     if not len(starts):
-        return [np.zeros(0, np.uint64) for _ in texts]
+        return np.zeros(0, np.uint64), starts, np.zeros(len(raw), np.int64)
     lengths = ends - starts
     powers = np.full(lengths.max(), _STEP)
     powers[0] = 1
@@ -43,11 +42,20 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     begin = np.cumsum(lengths) - lengths
     within = np.arange(len(letters)) - np.repeat(begin, lengths)
     words = mix(np.add.reduceat(_OF_BYTE[data[letters]] * powers[within], begin) + lengths.astype(np.uint64))
-    text_ends = np.cumsum([len(r) + 1 for r in raw])
-    bounds = np.concatenate([[0], np.searchsorted(starts, text_ends)])
+    return words, starts, np.searchsorted(starts, np.cumsum([len(r) + 1 for r in raw]))
+
+
+def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """The distinct shingles of each text, in no order.
+
+    Words stand between white space, A to Z in lower case. A text of fewer words
+    than a shingle has one for all of them; NULL and blank texts have none.
+    """
+    words, _, ends = hash_words([(text or "").encode() for text in texts])
+    bounds = np.concatenate([[0], ends])
     runs = np.zeros(max(len(words) - SIZE + 1, 0), np.uint64)
-    for place in range(SIZE):
-        runs += words[place:len(words) - SIZE + 1 + place] * _OF_PLACE[place] if len(runs) else runs
+    for place in range(SIZE if len(runs) else 0):
+        runs += words[place:len(runs) + place] * _OF_PLACE[place]
     runs = mix(runs)
     sets = []
     for first, last in zip(bounds, bounds[1:]):
