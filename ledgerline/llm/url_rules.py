@@ -95,8 +95,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame, url
     group = F.coalesce("component", "_address")
     reached = (blocked.join(components, F.col("_address") == F.col("node"), "left").select(group.alias("component")).distinct())
     members = components.join(reached, "component", "left_semi").select("node")
-    inherited = blocked.select(F.col("_address").alias("node")).unionByName(members).distinct().withColumn("_inherits", F.lit(True))
-    return (judged.join(inherited, F.col("_address") == F.col("node"), "left")
+    inherited = blocked.select(F.col("_address").alias("node")).unionByName(members).distinct().select(F.col("node").alias("_node"), F.lit(True).alias("_inherits"))
+    return (judged.join(inherited, F.col("_address") == F.col("_node"), "left")
             .withColumn("rule", F.col("_rule.place"))
             .withColumn("verdict", F.coalesce(F.col("_rule.verdict"), F.when(F.col("_inherits"), "block"), F.lit("allow")))
-            .drop("_rule", "_address", "node", "_inherits"))
+            .drop("_rule", "_address", "_node", "_inherits"))
