@@ -17,9 +17,12 @@ def parallelism(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, 1)
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """``df`` with at least ``minimum`` (default: the session's parallelism) partitions."""
-    want = minimum or parallelism(df)
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+def scan_partitions(table: DataFrame) -> int:
+    """Partitions of a table that is only read. Asking this of derived rows would run their shuffles."""
+    return table.rdd.getNumPartitions()
+
+
+def spread(table: DataFrame, minimum: int | None = None) -> DataFrame:
+    """A written ``table`` with at least ``minimum`` (default: the session's parallelism) partitions."""
+    want = minimum or parallelism(table)
+    return table if scan_partitions(table) >= want else table.repartition(want)

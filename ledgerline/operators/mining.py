@@ -28,22 +28,9 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.layout import parallelism, spread
+from ledgerline.operators.layout import parallelism, scan_partitions, spread
 from ledgerline.sources.storage import cut_lineage
 
-# Largest number of rows a join side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-# Candidate rows one level of the level-wise miner may generate before it
-# refuses to go on: past this the frequent itemsets themselves are too many to
-# list (a group with a tiny basket count and one long basket makes every subset
-# frequent). The miner raises instead of truncating the answer.
-CANDIDATE_LIMIT = 200_000_000
-
-
-class ItemsetExplosion(RuntimeError):
-    """The frequent itemsets asked for are too many to enumerate."""
-
 _GROUP = "_group"
 
 
@@ -67,9 +54,10 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float, min_confidence: float =
     rules of the confidence it was fitted with.
     """
     fp = FPGrowth(itemsCol=items, minSupport=float(min_support), minConfidence=float(min_confidence))
-    data = spread(baskets.select(items))
-    fp = fp.setNumPartitions(int(num_partitions or max(data.rdd.getNumPartitions(), parallelism(data))))
-    return fp.fit(data)
+    # written once, because the fit reads its baskets more than once
+    table = cut_lineage(baskets.select(items))
+    fp = fp.setNumPartitions(int(num_partitions or max(scan_partitions(table), parallelism(table))))
+    return fp.fit(spread(table))
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "items",
@@ -92,11 +80,6 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
         "confidence", "lift", "support")
 
 
-def _bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its (materialised) row count is within ``limit``."""
-    return F.broadcast(df) if (df.count() if rows is None else rows) <= limit else df
-
-
 def _with_group(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
         return df, list(group_cols)
@@ -111,27 +94,25 @@ def group_thresholds(baskets: DataFrame, min_support: float, group_cols: list[st
 
 def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols: list[str] | None = None,
                               items: str = "items", max_size: int | None = None,
-                              thresholds: DataFrame | None = None,
-                              candidate_limit: int = CANDIDATE_LIMIT) -> DataFrame:
+                              thresholds: DataFrame | None = None) -> DataFrame:
     """Frequent itemsets of every basket group against the group's own threshold.
 
     ``baskets`` has one row per basket: the group columns and an array of
     distinct items. Returns the group columns, ``items`` (code-point order) and
     ``freq``. ``max_size`` stops the search after itemsets of that size.
     ``thresholds`` may supply precomputed ``group_cols, n, min_count`` rows.
-    Before each level the number of candidates it would generate is read off
-    the materialised occurrences; above ``candidate_limit`` the search stops
-    with :class:`ItemsetExplosion` rather than exhaust memory.
+    All itemsets are listed, so a support that makes every subset of a long
+    basket frequent asks for more rows than any program can write.
     """
     group_cols = list(group_cols or [])
-    src, g = _with_group(spread(baskets).select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
+    src, g = _with_group(baskets.select(*group_cols, F.array_sort(F.array_distinct(items)).alias("items")),
                          group_cols)
     src = spread(cut_lineage(src.withColumn("_basket", F.monotonically_increasing_id())))
     if thresholds is None:
         thresholds = group_thresholds(src, min_support, g)
     elif not group_cols:
         thresholds = thresholds.withColumn(_GROUP, F.lit(0))
-    thresholds = _bounded(cut_lineage(thresholds.select(*g, "min_count")))
+    thresholds = cut_lineage(thresholds.select(*g, "min_count"))
 
     # level 1: items held by enough baskets of their group
     exploded = src.select(*g, "_basket", F.explode("items").alias("item"))
@@ -146,7 +127,7 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
 
     # each basket reduced to its frequent items: a semi-join on (group, item)
     # and a regroup per basket, so no list of frequent items is ever collected
-    frequent_items = _bounded(singles.select(*g, "item"))
+    frequent_items = singles.select(*g, "item")
     reduced = (exploded.join(frequent_items, [*g, "item"], "left_semi")
                .groupBy(*g, "_basket").agg(F.array_sort(F.collect_list("item")).alias("items"))
                .where(F.size("items") >= 2))
@@ -160,14 +141,6 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
     size = 1
     while max_size is None or size < max_size:
         size += 1
-        # rows the next level will generate, read off the materialised occurrences
-        pending = occ.agg(F.sum(F.size("rest"))).first()[0] or 0
-        if pending == 0:
-            break
-        if pending > candidate_limit:
-            raise ItemsetExplosion(
-                f"level {size} would generate {pending} candidate rows (limit {candidate_limit}); "
-                "raise the support: some group's threshold makes too many itemsets frequent")
         # candidates are a cheap explode of the materialised occurrences, so they
         # are recomputed for the next level rather than written out
         cand = occ.select(*g, "items", F.posexplode("rest").alias("pos", "item"), "rest")
@@ -180,13 +153,12 @@ def grouped_frequent_itemsets(baskets: DataFrame, min_support: float, group_cols
                     .where(F.col("freq") >= F.col("min_count"))
                     .drop("min_count"))
         frequent = cut_lineage(frequent)
-        found = frequent.count()
-        if found == 0:
+        if frequent.isEmpty():
             break
         levels.append(frequent)
         if max_size is not None and size >= max_size:
             break
-        keys = _bounded(frequent.select(*g, "items"), rows=found)
+        keys = frequent.select(*g, "items")
         occ = spread(cut_lineage(cand.where(F.size("rest") > 0).join(keys, [*g, "items"], "left_semi")))
     return _finish(levels, group_cols)
 
@@ -198,6 +170,25 @@ def _finish(levels: list[DataFrame], group_cols: list[str]) -> DataFrame:
     return out.select(*group_cols, "items", F.col("freq").cast("long"))
 
 
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, items: str = "items") -> DataFrame:
+    """In how many ``baskets`` each of the given ``itemsets`` is: ``items, freq``.
+
+    ``itemsets`` must hold every subset of its members, as frequent itemsets do.
+    Baskets are then only extended along wanted itemsets, one item at a time.
+    Itemsets that no basket holds are left out.
+    """
+    wanted = cut_lineage(itemsets.select(F.array_sort(items).alias("items")).distinct())
+    largest = wanted.agg(F.max(F.size("items"))).first()[0] or 0
+    held = baskets.select(F.array().cast("array<string>").alias("items"), F.array_sort(F.array_distinct(items)).alias("rest"))
+    counts = wanted.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
+    for size in range(1, largest + 1):
+        longer = held.select("items", F.posexplode("rest").alias("pos", "item"), "rest").select(
+            F.concat("items", F.array("item")).alias("items"), F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"))
+        held = cut_lineage(longer.join(wanted.where(F.size("items") == size), "items", "left_semi"))
+        counts = counts.unionByName(held.groupBy("items").agg(F.count("*").alias("freq")))
+    return counts
+
+
 def rules_from_itemsets(itemsets: DataFrame, min_confidence: float, group_cols: list[str] | None = None,
                         n_baskets: DataFrame | None = None) -> DataFrame:
     """Single-consequent rules from a complete set of frequent itemsets.

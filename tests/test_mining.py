@@ -95,11 +95,9 @@ def test_empty_baskets_count_toward_n(spark):
     assert mining.grouped_frequent_itemsets(b, 0.5).where(F.size("items") == 1).count() == 1
 
 
-def test_explosion_is_refused_not_truncated(spark):
-    import pytest
-
-    # one long basket alone in its group: every subset is frequent at threshold 1
-    rows = [("tiny", [f"i{k:02d}" for k in range(40)])] + [("big", ["a", "b"])] * 3
-    df = spark.createDataFrame(rows, "g string, items array<string>")
-    with pytest.raises(mining.ItemsetExplosion):
-        mining.grouped_frequent_itemsets(df, 0.2, ["g"], candidate_limit=100_000).count()
+def test_counts_of_given_itemsets_match_the_miner(spark):
+    b = _baskets(spark, ["a b c", "a b", "b c", "a c d", "", "d"])
+    mined = mining.frequent_itemsets(b, 1 / 6)
+    want = {tuple(r["items"]): r.freq for r in mined.collect()}
+    got = {tuple(r["items"]): r.freq for r in mining.count_itemsets(b, mined).collect()}
+    assert got == want and ("a", "b", "c") in got
