@@ -1,8 +1,8 @@
 """Purchase-event operators: deduplication, basket assembly and event-time reports.
 
 Scan events arrive with repeated deliveries (same ``event_id``, identical row).
-Everything that builds baskets first removes those copies, then keeps only
-real purchases: a non-NULL item and a positive quantity. Items are compared
+Whatever counts events or units first removes those copies. Only real purchases
+count: a non-NULL item and a positive quantity. Items are compared
 exactly as stored.
 
 Baskets are assembled by first reducing the events to distinct
@@ -39,7 +39,15 @@ def dedupe_events(events: DataFrame, columns: list[str] | tuple[str, ...] | None
 def purchases(events: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Deduplicated scans of real items: item not NULL and quantity above zero."""
     cols = None if columns is None else list(dict.fromkeys([*columns, "item", "qty"]))
-    return dedupe_events(events, cols).where(F.col("item").isNotNull() & (F.col("qty") > 0))
+    return bought(dedupe_events(events, cols))
+
+
+def bought(events: DataFrame) -> DataFrame:
+    """Scans of real items, copies included.
+
+    Enough where copies change nothing, as for distinct items: it needs no shuffle.
+    """
+    return events.where(F.col("item").isNotNull() & (F.col("qty") > 0))
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -59,7 +67,7 @@ def checkout_baskets(events: DataFrame) -> DataFrame:
     ``day`` is the date of the basket's earliest purchase scan and ``value`` the
     items joined by single spaces (an item holding a space keeps it).
     """
-    scans = purchases(events, ["basket_id", "store_id", "ts"]).select("basket_id", "store_id", "item", "ts")
+    scans = bought(events).select("basket_id", "store_id", "item", "ts")
     pairs = scans.groupBy("basket_id", "item").agg(F.min("ts").alias("first_ts"), F.min("store_id").alias("store_id"))
     baskets = collect_baskets(pairs, ["basket_id"], [F.min("store_id").alias("store_id"),
                                                     F.to_date(F.min("first_ts")).alias("day")])
@@ -72,13 +80,12 @@ def customer_bucket_baskets(events: DataFrame, bucket_days: int = 4) -> DataFram
 
     ``bucket = (day_of_month - 1) div bucket_days``; guests (NULL customer) are left out.
     """
-    scans = purchases(events, ["customer_id", "ts"]).where(F.col("customer_id").isNotNull())
+    scans = bought(events).where(F.col("customer_id").isNotNull())
     keyed = scans.select(
-        "customer_id", "item",
+        "customer_id", "item", F.year("ts").alias("year"),
         F.month("ts").cast("int").alias("month"),
         floor_div(F.dayofmonth("ts").cast("long") - 1, bucket_days).cast("int").alias("bucket"))
-    pairs = keyed.select("customer_id", "month", "bucket", "item").distinct()
-    return collect_baskets(pairs, ["customer_id", "month", "bucket"])
+    return collect_baskets(keyed.distinct(), ["customer_id", "year", "month", "bucket"]).drop("year")
 
 
 def late_events(events: DataFrame, max_delay_micros: int = MICROS_PER_DAY) -> DataFrame:

@@ -63,22 +63,21 @@ def rules_by_store(spark: SparkSession, tables_dir: str, min_support: float = 0.
 
 
 def sliding_week_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.3,
-                       min_confidence: float = 0.6, window_days: int = 7) -> DataFrame:
+                       min_confidence: float = 0.6, window_days: int = 7,
+                       first_end: str = "2026-01-07") -> DataFrame:
     """Rules re-mined for every day over the trailing ``window_days`` days of baskets.
 
-    The first window ends once a full window of data exists, on the earliest
-    basket date plus ``window_days - 1``; the last on the latest basket date.
+    The first window ends on ``first_end``, the last on the latest basket date.
     Each basket joins the (at most ``window_days``) windows that cover its
     date, and all windows are mined together, each against its own basket
     count.
     """
     baskets = cut_lineage(ops.checkout_baskets(purchase_events(spark, tables_dir)).select("day", "items"))
-    span = baskets.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    if span["first"] is None:
+    last = baskets.agg(F.max("day")).first()[0]
+    if last is None:
         return spark.createDataFrame([], "window_end date, antecedent array<string>, "
                                          "consequent array<string>, confidence double")
-    first_end = F.date_add(F.lit(span["first"]), window_days - 1)
-    member = ops.window_memberships(baskets, "day", window_days, first_end, F.lit(span["last"]))
+    member = ops.window_memberships(baskets, "day", window_days, first_end, F.lit(last))
     itemsets = mining.grouped_frequent_itemsets(member.select("window_end", "items"), min_support, ["window_end"])
     return mining.rules_from_itemsets(itemsets, min_confidence, ["window_end"]) \
         .select("window_end", "antecedent", "consequent", "confidence")
@@ -96,7 +95,7 @@ def hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_customers_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct loyalty customers per item (exact below 200)."""
-    scans = ops.purchases(purchase_events(spark, tables_dir), ["customer_id"]).where(F.col("customer_id").isNotNull())
+    scans = ops.bought(purchase_events(spark, tables_dir)).where(F.col("customer_id").isNotNull())
     return sketches.distinct_counts(scans, "item", "customer_id").withColumnRenamed("estimate", "customers")
 
 
@@ -130,8 +129,7 @@ def rules_by_department(spark: SparkSession, tables_dir: str, min_support: float
 
 
 def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.05,
-                              fraction: float = 0.1, sample_ratio: float = 0.5, seed: int = 11,
-                              max_candidates: int = 10_000) -> DataFrame:
+                              fraction: float = 0.1, sample_ratio: float = 0.5, seed: int = 11) -> DataFrame:
     """Frequent itemsets at ``min_support`` found from a seeded sample, then verified.
 
     Rows are sampled by a hash of their line id and the seed, so the sample is
@@ -139,25 +137,15 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support:
     support ``min_support * sample_ratio`` to collect candidates, then every
     candidate's support is counted over all baskets and those at or above
     ``min_support`` are kept, so ``est_support`` carries no sampling error.
-    Only the candidates -- a bounded list, checked against
-    ``max_candidates`` -- are counted on the full table, never every subset.
+    Baskets are only extended along candidates, never to every subset.
     """
     lines = read_table(spark, tables_dir, "basket_lines").select("line_id", "value")
     baskets = cut_lineage(basket_ops.clean_lines(lines))
-    n = baskets.count()
+    n = max(baskets.count(), 1)
     picked = F.pmod(F.xxhash64(F.col("line_id"), F.lit(seed)), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
     sample = baskets.where(picked)
     candidates = mining.frequent_itemsets(sample, min_support * sample_ratio).select("items")
-    found = candidates.count()
-    if found > max_candidates:
-        raise ValueError(f"{found} candidate itemsets exceed {max_candidates}; raise min_support or sample_ratio")
-    listed = [list(r["items"]) for r in candidates.collect()]  # bounded by max_candidates
-    if not listed:
-        return spark.createDataFrame([], "items array<string>, est_support double")
-    cands = F.array(*[F.array(*[F.lit(i) for i in c]) for c in listed])
-    held = baskets.select(F.explode(F.filter(cands, lambda c: F.size(F.array_except(c, F.col("items"))) == 0))
-                          .alias("items"))
-    return (held.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+    return (mining.count_itemsets(baskets, candidates)
             .select("items", (F.col("freq") / F.lit(float(n))).alias("est_support"))
             .where(F.col("est_support") >= F.lit(float(min_support))))
 
@@ -181,7 +169,7 @@ def merge_daily_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_item_counts(lines: DataFrame) -> DataFrame:
     """Baskets per receive day and item, each line id counted once."""
-    distinct_lines = lines.dropDuplicates(["line_id"])
+    distinct_lines = lines.select("line_id", "received_at", "value").distinct()
     baskets = distinct_lines.select(F.to_date("received_at").alias("day"),
                                     clean_basket("value").alias("items"))
     return (baskets.select("day", F.explode("items").alias("item"))
@@ -201,7 +189,7 @@ def rules_by_channel(spark: SparkSession, tables_dir: str, min_support: float =
     A basket belongs to the channel of its scans; all channels are mined in one
     pass of the level-wise miner, each against its own basket count.
     """
-    scans = ops.purchases(purchase_events(spark, tables_dir), ["basket_id", "channel"])
+    scans = ops.bought(purchase_events(spark, tables_dir))
     pairs = scans.select("basket_id", "channel", "item").distinct()
     baskets = ops.collect_baskets(pairs, ["basket_id", "channel"]).select("channel", "items")
     itemsets = mining.grouped_frequent_itemsets(baskets, min_support, ["channel"])
