@@ -7,7 +7,6 @@ sub-folder, so reruns never collide and nothing outside it is ever removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,28 +16,18 @@ from pyspark.storagelevel import StorageLevel
 CONF_KEY = "spark.checkpoint.dir"
 
 
-def _configured_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    value = sc.getConf().get(CONF_KEY, None)
-    if not value:
-        try:
-            value = spark.conf.get(CONF_KEY, None)
-        except Exception:  # a conf the session refuses to read counts as unset
-            value = None
-    return value or None
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for this session's outputs and checkpoints.
 
-    It is read from ``spark.checkpoint.dir``. A local session without the
-    setting gets a fresh temporary folder, since its executors share the
-    driver's disk; a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of that machine.
+    It is read from ``spark.checkpoint.dir``, or else from the folder set with
+    ``SparkContext.setCheckpointDir``. A local session without either gets one
+    temporary folder, since its executors share the driver's disk; a cluster
+    session is refused, because a machine-local folder would not survive the
+    loss of that machine.
     """
     sc = spark.sparkContext
-    value = _configured_dir(spark)
-    if value is None:
+    value = sc.getConf().get(CONF_KEY, None) or spark.conf.get(CONF_KEY, None) or sc.getCheckpointDir()
+    if not value:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CONF_KEY} to a folder every executor can reach")
         value = tempfile.mkdtemp(prefix="ledgerline-")
@@ -49,10 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path, not yet created, unique to one run of ``job``."""
-    path = f"{shared_dir(spark)}/ledgerline/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/ledgerline/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -65,7 +51,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/ledgerline/stage-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
