@@ -8,8 +8,6 @@ put it in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,7 +16,6 @@ from ledgerline.functions import text
 from ledgerline.functions.tokens import (
     clean_basket,
     has_empty_token,
-    has_nonempty_token,
     has_repeated_token,
     split_tokens,
 )
@@ -28,7 +25,6 @@ from ledgerline.sources.sinks import write_lines, write_table
 from ledgerline.sources.storage import cut_lineage, new_run_dir
 from ledgerline.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 
 def line_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,14 +168,13 @@ def mine_basket_lines(lines: DataFrame, min_support: float, min_confidence: floa
     derived from them, and both are rendered as printed lines: ``kind`` is
     ``itemset`` or ``rule``. A rule's confidence is printed from the two exact
     counts behind it. Lines whose raw tokens hold a repeat or an empty token
-    are counted and logged, since mining them unclean would fail. With
-    ``out_dir`` the itemset and rule lines are written there as text and the
-    result is read back from those files.
+    would fail unclean; with ``out_dir`` their number is written there as JSON
+    in ``flagged_lines/``, beside the itemset and rule lines as text, from which
+    the result is read back.
     """
     spark = lines.sparkSession
     raw = lines.select(split_tokens("value").alias("tokens"))
-    flagged = raw.where(has_repeated_token("tokens") | (has_empty_token("tokens") & has_nonempty_token("tokens")))
-    log.info("basket lines with repeated or empty tokens: %d", flagged.count())
+    flagged = raw.where(has_repeated_token("tokens") | has_empty_token("tokens")).agg(F.count("*").alias("flagged_lines"))
 
     baskets = lines.select(clean_basket("value").alias("items")).persist()
     itemsets = mining.frequent_itemsets(baskets, min_support).persist()
@@ -193,6 +188,7 @@ def mine_basket_lines(lines: DataFrame, min_support: float, min_confidence: floa
             return cut_lineage(item_lines.unionByName(rule_lines))
         write_lines(item_lines, f"{out_dir}/itemsets")
         write_lines(rule_lines, f"{out_dir}/rules")
+        flagged.write.json(f"{out_dir}/flagged_lines")
     finally:
         itemsets.unpersist()
         baskets.unpersist()

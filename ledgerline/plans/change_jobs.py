@@ -40,14 +40,12 @@ def merge_loan_changes(table: KeyedTable, changes: DataFrame) -> None:
 def upsert_loan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan table after merging the whole change feed into it, in place.
 
-    The table is created from ``bank_risk``, the feed is merged, and the same
-    feed is merged a second time to show that a rerun changes nothing.
+    The table is created from ``bank_risk``. Merging the same feed again would
+    change nothing.
     """
     table = KeyedTable(spark, f"{new_run_dir(spark, 'loan-table')}/loans", ["loan_id"])
     table.create(ops.base_state(read_table(spark, tables_dir, "bank_risk")))
-    feed = loan_changes(spark, tables_dir)
-    merge_loan_changes(table, feed)
-    merge_loan_changes(table, feed)
+    merge_loan_changes(table, loan_changes(spark, tables_dir))
     return ops.live_rows(table.read())
 
 
@@ -64,9 +62,7 @@ def loan_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
                             F.col("next_changed_at").alias("valid_to"),
                             F.col("next_changed_at").isNull().alias("is_current"))
     table = KeyedTable(spark, f"{new_run_dir(spark, 'loan-history')}/history", ["change_id"])
-    replace = _replace_by("change_id")
-    table.upsert(history, replace)
-    table.upsert(history, replace)
+    table.upsert(history, _replace_by("change_id"))
     return table.read().select("loan_id", "change_id", "op", "valid_from", "valid_to", "is_current")
 
 

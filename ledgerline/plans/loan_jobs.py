@@ -277,7 +277,7 @@ def assess_loans(raw: DataFrame, model: str, risky_label: int, by: str = "outcom
     training side and scores the test side. Reports accuracy and the two risk
     counts; with ``out_dir`` writes the risky and not-risky IDs (classes taken
     from ``by``, the true label by default) as single header-less CSV files in
-    ``risky/`` and ``notRisky/``.
+    ``risky/`` and ``notRisky/``, and the first cleaned rows in ``preview/``.
     """
     bound = bind_by_position(raw)
     enc = ops.encode_complete(bound, swap_married_education)
@@ -295,6 +295,7 @@ def assess_loans(raw: DataFrame, model: str, risky_label: int, by: str = "outcom
         write_ids(scored.where(risky).select("loanID"), f"{out_dir}/risky", mode=mode)
         write_ids(scored.where(~risky).select("loanID"), f"{out_dir}/notRisky", mode=mode)
         write_table(counts, f"{out_dir}/counts", mode=mode)
+        write_table(ops.preview(enc), f"{out_dir}/preview", mode=mode)
         scored.sparkSession.createDataFrame([(model, acc)], "model string, accuracy double") \
             .write.mode(mode).json(f"{out_dir}/accuracy")
     return Assessment(scored, acc, counts, out_dir)
