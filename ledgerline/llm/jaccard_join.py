@@ -31,6 +31,7 @@ from ledgerline.sources.storage import cut_lineage
 #: Cells of the frequency sketch, whatever the number of shingles, and parts in which it is added up.
 CELLS = 1 << 21
 PARTS = 32
+_TO_CELL = np.uint64(64 - CELLS.bit_length() + 1)
 #: Sets, of some 50 bytes each, up to which every task gets their keys.
 SENT_TO_ALL = 500_000
 #: Texts that are hashed at a time.
@@ -44,18 +45,30 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list
             yield rows, shingle_sets(rows["text"].tolist())
 
 
-def frequency_order(texts: DataFrame) -> np.ndarray:
-    """How common the shingles of each cell are in all ``texts``: powers of two over the average.
+def _set_name(own: np.ndarray) -> int | None:
+    """A 64-bit name that equal sets share; ``own`` is sorted."""
+    if not len(own):
+        return None
+    weight = np.arange(1, len(own) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+    return int((own * weight).sum(dtype=np.uint64).astype(np.int64))
 
-    The sketch has a fixed size. It only orders shingles, so cells that
-    different shingles share cost time, not links.
+
+def _sets_and_order(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``key``, ``set`` and ``size`` of every text, and how common the shingles of each cell are.
+
+    The second is a sketch of all texts: powers of two over the average. It has a
+    fixed size and only orders shingles, so cells that different shingles share
+    cost time, not links.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.zeros(CELLS, np.int64)
-        for _, sets in _texts(batches):
-            cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64), minlength=CELLS)
-        yield pd.DataFrame({"part": range(PARTS), "cells": [zlib.compress(p.astype(np.int32).tobytes(), 1) for p in np.split(cells, PARTS)]})
+        for rows, sets in _texts(batches):
+            cells += np.bincount((np.concatenate(sets) >> _TO_CELL).astype(np.int64), minlength=CELLS)
+            yield pd.DataFrame({"key": rows["key"].astype("Int64"), "set": pd.array([_set_name(own) for own in sets], "Int64"),
+                                "size": [len(own) for own in sets], "part": None, "cells": None})
+        yield pd.DataFrame({"key": pd.array([None] * PARTS, "Int64"), "set": pd.array([None] * PARTS, "Int64"), "size": 0,
+                            "part": range(PARTS), "cells": [zlib.compress(p.astype(np.int32).tobytes(), 1) for p in np.split(cells, PARTS)]})
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(CELLS // PARTS, np.int64)
@@ -63,10 +76,11 @@ def frequency_order(texts: DataFrame) -> np.ndarray:
             total += np.frombuffer(zlib.decompress(cells), np.int32)
         return pd.DataFrame({"part": group["part"].iloc[:1], "cells": [total.tobytes()]})
 
-    schema = "part int, cells binary"
-    rows = texts.select("text").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema).collect()
+    both = cut_lineage(texts.mapInPandas(read, "key long, set long, size int, part int, cells binary"))
+    rows = both.where("part is not null").select("part", "cells").groupBy("part").applyInPandas(add, "part int, cells binary").collect()
     total = np.concatenate([np.frombuffer(r["cells"], np.int64) for r in sorted(rows, key=lambda r: r["part"])] or [np.zeros(CELLS)])
-    return np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype(np.uint8)
+    order = np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype(np.uint8)
+    return both.where("part is null").select("key", "set", "size"), order
 
 
 def _prefix(size: Column) -> Column:
@@ -74,22 +88,22 @@ def _prefix(size: Column) -> Column:
 
 
 def _index(texts: DataFrame, order: np.ndarray) -> DataFrame:
-    """For every text a row of its set: ``key``, ``set``, ``size`` and its ``prefix``."""
+    """A row for each text and ``shingle`` of its prefix, with its ``set`` and ``size``."""
     shared = texts.sparkSession.sparkContext.broadcast(order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shift, common = np.uint64(64 - CELLS.bit_length() + 1), shared.value
-        for rows, sets in _texts(batches):
-            names, prefixes = [], []
+        common = shared.value
+        for _, sets in _texts(batches):
+            prefixes = []
             for own in sets:
-                weight = np.arange(1, len(own) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                names.append(int((own * (weight | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64)) if len(own) else None)
                 first = len(own) - -(-3 * len(own) // 4) + 1 if len(own) else 0
-                rank = common[(own >> shift).astype(np.int64)].astype(np.uint64) << np.uint64(58) | own >> np.uint64(6)
-                prefixes.append(np.sort(rank)[:first].astype(np.int64))
-            yield pd.DataFrame({"key": rows["key"], "set": pd.array(names, "Int64"), "size": [len(s) for s in sets], "prefix": prefixes})
+                rank = common[(own >> _TO_CELL).astype(np.int64)].astype(np.uint64) << np.uint64(58) | own >> np.uint64(6)
+                prefixes.append((np.partition(rank, first - 1) if first else rank)[:first].astype(np.int64))
+            times = [len(prefix) for prefix in prefixes]
+            yield pd.DataFrame({"set": np.repeat(np.array([_set_name(own) or 0 for own in sets], np.int64), times),
+                                "size": np.repeat(np.array([len(own) for own in sets], np.int32), times), "shingle": np.concatenate(prefixes)})
 
-    return texts.mapInPandas(run, "key long, set long, size int, prefix array<long>")
+    return texts.select("text").mapInPandas(run, "set long, size int, shingle long")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -117,14 +131,37 @@ def _grouped(lists: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("group", F.coalesce("component", "set")).drop("node", "component"))
 
 
+def _needed(size_x: Column, size_y: Column) -> Column:
+    """How many shingles the prefixes of two sets share at least if the sets link.
+
+    Linked sets share three sevenths of the sum of their sizes. What lies behind
+    the prefixes can't make up for more than its length.
+    """
+    return F.ceil((size_x + size_y) * 3 / F.lit(7)) - F.greatest(size_x - _prefix(size_x), size_y - _prefix(size_y))
+
+
+def _near(size_x: Column, size_y: Column) -> Column:
+    """Whether the sizes of two sets let them link."""
+    return 4 * F.least(size_x, size_y) >= 3 * F.greatest(size_x, size_y)
+
+
 def _best_partners(lists: DataFrame) -> DataFrame:
-    """Pairs of each set with the representative that most of its lists name."""
-    named = lists.where("set != low").groupBy("set", "low").count()
-    return named.groupBy(F.col("set").alias("a")).agg(F.max_by("low", F.struct("count", "low")).alias("b"))
+    """Pairs of each set with the representative that most of its lists name.
+
+    A list is represented by the set that shares most of its own prefix with any
+    others: among edited copies, that is the one closest to all.
+    """
+    central = lists.groupBy("set").agg((F.count("*") / _prefix(F.first("size"))).alias("central"))
+    best = F.struct("central", "set", "size")
+    chosen = lists.join(central, "set").groupBy("shingle").agg(F.max(best).alias("best"))
+    named = (lists.join(chosen, "shingle").select("set", "size", F.col("best.set").alias("other"), F.col("best.size").alias("other_size"))
+             .where((F.col("set") != F.col("other")) & _near(F.col("size"), F.col("other_size"))).groupBy("set", "size", "other", "other_size").count()
+             .where(F.col("count") >= _needed(F.col("size"), F.col("other_size"))))
+    return named.groupBy(F.col("set").alias("a")).agg(F.max_by("other", F.struct("count", "other")).alias("b"))
 
 
 def _pairs_between_groups(lists: DataFrame) -> DataFrame:
-    """Pairs of sets from different groups that share enough of their prefixes to link.
+    """Pairs of sets from different groups that share enough of their prefixes to link, and how much.
 
     On each list the largest group is only compared with the others, never with itself.
     """
@@ -134,12 +171,9 @@ def _pairs_between_groups(lists: DataFrame) -> DataFrame:
     x, y = live.where(~F.col("in_main")).alias("x"), live.alias("y")
     size_x, size_y = F.col("x.size"), F.col("y.size")
     once = F.col("y.in_main") | (F.col("x.set") < F.col("y.set"))
-    near = (4 * F.least(size_x, size_y) >= 3 * F.greatest(size_x, size_y))
-    # Linked texts share this much in all; what lies behind the prefixes can't make up for more.
-    needed = F.ceil((size_x + size_y) * 3 / F.lit(7)) - F.greatest(size_x - _prefix(size_x), size_y - _prefix(size_y))
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & near)
-            .groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
-            .where("shared >= needed").select("a", "b"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & _near(size_x, size_y))
+            .groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count("*").alias("shared"), F.first(_needed(size_x, size_y)).alias("needed"))
+            .where("shared >= needed").select("a", "b", "shared"))
 
 
 def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,18 +183,24 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     links; texts without words link with nothing. ``key`` must be a unique integer.
     """
     texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    indexed = _index(texts, frequency_order(texts))
-    members = cut_lineage(indexed.select("key", "set", "size"))
-    entries = indexed.where("set is not null").select("set", "size", F.explode("prefix").alias("shingle"))
+    members, order = _sets_and_order(texts)
+    entries = _index(texts, order)
     shared = (entries.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-              .where("low < high").select("shingle", "low"))
+              .where("low < high").select("shingle"))
     lists = cut_lineage(entries.join(shared, "shingle").distinct())
 
-    sets = members.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("key").alias("key"))
-    sets = cut_lineage(sets)
+    sets = cut_lineage(members.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("key").alias("key")))
     whole = cut_lineage(texts.join(F.broadcast(sets) if sets.count() <= SENT_TO_ALL else sets, "key").select("set", "text"))
     links = cut_lineage(_linked(_best_partners(lists), whole))
-    further = cut_lineage(_linked(_pairs_between_groups(cut_lineage(_grouped(lists, links))), whole))
+    # Most sets still apart join a group through the one they share most with. What is left is compared in full.
+    near = cut_lineage(_pairs_between_groups(cut_lineage(_grouped(lists, links))))
+    nearest = near.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    links = cut_lineage(links.unionByName(_linked(nearest, whole)))
+    groups = cut_lineage(connected_components(links))
+    apart = (near.join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+             .join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).join(nearest, ["a", "b"], "left_anti"))
+    further = cut_lineage(_linked(apart.select("a", "b"), whole))
 
     grouped = cut_lineage(_grouped(members, links.unionByName(further)))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("key").alias("least"))
