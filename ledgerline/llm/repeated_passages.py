@@ -28,7 +28,7 @@ GRAM = 32
 COMMON = 20_000
 #: Bytes of text that a task works on at a time.
 BLOCK = 2_000_000
-#: Bytes of stretches or spans up to which every task gets all of them.
+#: Bytes of spans up to which every task gets all of them.
 SENT_TO_ALL = 30_000_000
 
 _OF_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -125,8 +125,7 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int, common: int
                         rows = []
             yield pd.DataFrame(rows, columns=["key", "anchor", "at", "content"])
 
-    met = _meet(texts, cut_lineage(wanted), F.sum(F.size("stretches") * 24))
-    pieces = cut_lineage(met.mapInPandas(cut, f"key {kind}, anchor long, at int, content binary")
+    pieces = cut_lineage(texts.join(wanted, "key").mapInPandas(cut, f"key {kind}, anchor long, at int, content binary")
                          .withColumn("name", F.xxhash64("content", F.length("content"))))
     contents = pieces.groupBy("anchor", "name").agg(F.count("*").alias("times"), F.min("content").alias("content"))
 
@@ -147,10 +146,14 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int, common: int
     return spans.mapInPandas(merge, f"key {kind}, spans array<struct<begin:int,end:int>>").withColumnRenamed("key", key)
 
 
-def _meet(texts: DataFrame, lists: DataFrame, size, how: str = "inner") -> DataFrame:
-    """Join texts with lists by ``key``; lists go to every task only if they are known to be small."""
-    small = (lists.agg(size).first()[0] or 0) <= SENT_TO_ALL
-    return texts.join(F.broadcast(lists) if small else lists, "key", how)
+def _with_spans(df: DataFrame, key: str, text: str, length: int) -> DataFrame:
+    """``df`` with the repeated spans of each text as ``_spans``, NULL without any.
+
+    Spans go to every task only if all of them together are known to be small.
+    """
+    spans = cut_lineage(repeated_spans(df, key, text, length).select(F.col(key).alias("_key"), F.col("spans").alias("_spans")))
+    small = (spans.agg(F.sum(F.size("_spans") * 8 + 40)).first()[0] or 0) <= SENT_TO_ALL
+    return df.join(F.broadcast(spans) if small else spans, F.col(key) == F.col("_key"), "left").drop("_key")
 
 
 def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,20 +215,18 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     Strings are judged on the texts as they come in, and all their occurrences
     go. NULL counts as empty. Columns of these names are replaced.
     """
-    rows = df.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("key", F.col(key)) if key != "key" else df
     body = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
-    spans = cut_lineage(repeated_spans(df, key, text, length).withColumnRenamed(key, "key"))
-    found = _meet(rows, spans, F.sum(F.size("spans") * 8), "left")
+    found = _with_spans(df.drop("kept", "n_bytes", "n_removed", "n_spans"), key, text, length)
     # What lies between the end of one span and the begin of the next.
-    ends = F.concat(F.array(F.lit(0)), F.transform("spans", lambda span: span["end"]))
-    begins = F.concat(F.transform("spans", lambda span: span["begin"]), F.array(F.length("_body")))
+    ends = F.concat(F.array(F.lit(0)), F.transform("_spans", lambda span: span["end"]))
+    begins = F.concat(F.transform("_spans", lambda span: span["begin"]), F.array(F.length("_body")))
     between = F.zip_with(ends, begins, lambda end, begin: F.hex(F.substring(F.col("_body"), end + 1, begin - end)))
     return (found.withColumn("_body", body)
-            .withColumn("kept", F.when(F.col("spans").isNull(), F.col("_body")).otherwise(F.unhex(F.concat_ws("", between))))
+            .withColumn("kept", F.when(F.col("_spans").isNull(), F.col("_body")).otherwise(F.unhex(F.concat_ws("", between))))
             .withColumn("n_bytes", F.length("_body").cast("long"))
             .withColumn("n_removed", (F.length("_body") - F.length("kept")).cast("long"))
-            .withColumn("n_spans", F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long"))
-            .drop("_body", "spans", *(["key"] if key != "key" else [])))
+            .withColumn("n_spans", F.greatest(F.coalesce(F.size("_spans"), F.lit(0)), F.lit(0)).cast("long"))
+            .drop("_body", "_spans"))
 
 
 def remove_from_text(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
@@ -237,7 +238,7 @@ def remove_from_text(df: DataFrame, key: str = "doc_id", text: str = "text", len
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left = []
-            for whole, spans in zip(batch.column(text).to_pylist(), batch.column("spans").to_pylist()):
+            for whole, spans in zip(batch.column(text).to_pylist(), batch.column("_spans").to_pylist()):
                 data, at, parts = whole.encode(), 0, []
                 for span in spans:
                     parts.append(data[at:span["begin"]].decode(errors="ignore"))
@@ -247,8 +248,6 @@ def remove_from_text(df: DataFrame, key: str = "doc_id", text: str = "text", len
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = df.schema
-    spans = cut_lineage(repeated_spans(df, key, text, length).withColumnRenamed(key, "_key"))
-    small = (spans.agg(F.sum(F.size("spans") * 8)).first()[0] or 0) <= SENT_TO_ALL
-    found = df.join(F.broadcast(spans) if small else spans, F.col(key) == F.col("_key"), "left").drop("_key")
-    whole = found.where("spans is null").drop("spans")
-    return whole.unionByName(found.where("spans is not null").mapInArrow(cut, schema))
+    found = _with_spans(df, key, text, length)
+    whole = found.where("_spans is null").drop("_spans")
+    return whole.unionByName(found.where("_spans is not null").mapInArrow(cut, schema))
