@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.sampling import first_in_hash_order
 from ledgerline.llm.shingles import hash_words, mix
 
 #: Usual notices of each licence family.
@@ -85,8 +86,7 @@ class LicenceModel:
 
 def corpus_lines(df: DataFrame, key: str, text: str = "text", rows: int = SAMPLE_TEXTS, most: int = SAMPLE_LINES) -> list[str]:
     """At most ``most`` lines with words from the first ``rows`` texts in hash order of ``key``."""
-    chosen = df.select(F.col(key).alias("key"), F.col(text).alias("text")).orderBy(F.xxhash64("key"), "key").limit(rows)
-    lines = chosen.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length(F.trim("line")) > 0)
+    lines = first_in_hash_order(df, key, rows).select(F.explode(F.split(text, "\n")).alias("line")).where(F.length(F.trim("line")) > 0)
     return [row["line"] for row in lines.limit(most).collect()]
 
 

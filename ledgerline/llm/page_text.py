@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.sampling import first_in_hash_order
+
 #: Labelled pages that the weights are learnt from at most.
 SAMPLE_PAGES = 2_000
 
@@ -147,8 +149,8 @@ def learn_weights(pages: DataFrame, key: str, page: str = "html", most: int = SA
             names = sorted(inside | outside)
             yield pd.DataFrame({"name": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]})
 
-    sample = pages.select(F.col(key).alias("key"), F.col(page).alias("page")).orderBy(F.xxhash64("key"), "key").limit(most)
-    rows = (sample.select("page").mapInPandas(count, "name string, inside long, outside long")
+    sample = first_in_hash_order(pages, key, most).select(F.col(page).alias("page"))
+    rows = (sample.mapInPandas(count, "name string, inside long, outside long")
             .groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
     # A single word says less than a tag.
     most_of = {r["name"]: 3.0 if r["name"][0] == "<" else 1.0 for r in rows}
