@@ -83,7 +83,7 @@ def text_rules(text: str = "text") -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * F.col("n_words")),
         Rule("word length", ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
-        Rule("repeated lines", F.col("n_dup_lines") > 0.3 * F.size(F.split(body, "\n"))),
+        Rule("repeated lines", F.col("n_dup_lines") > 0.5 * F.size(F.split(body, "\n"))),
         Rule("capitals", F.length(F.regexp_replace(letters, r"\P{Lu}+", "")) > 0.5 * F.length(letters)),
         Rule("few letters", F.length(letters) < 0.5 * F.col("word_chars")),
         Rule("one word", F.size(F.array_distinct(split_words(body))) < 0.02 * F.col("n_words")),
