@@ -25,7 +25,7 @@ GRAMS = (3, 4, 5, 6)
 #: Rows of the vector table; n-grams are hashed into it.
 BUCKETS = 1 << 17
 #: Labelled texts that training reads at most.
-SAMPLE_TEXTS = 5_000
+SAMPLE_TEXTS = 3_000
 #: Words whose scores a task keeps for reuse.
 KNOWN_WORDS = 300_000
 
@@ -122,7 +122,7 @@ def fit(texts: pd.DataFrame, dimensions: int = 8, epochs: int = 12, batch: int =
     times = np.concatenate([np.asarray(x, np.float32) for x in texts["times"]])
     sizes = texts["words"].map(len).to_numpy()
     begins = np.cumsum(sizes) - sizes
-    bucket, grams = _by_word(*subwords(words.tolist()), len(words))
+    bucket, grams = _grams_of(words)
     held_by = np.zeros((2, BUCKETS))
     for i, own in enumerate(np.split(word, begins[1:])):
         held_by[int(label[i]), np.unique(bucket[runs(grams[own], grams[own + 1] - grams[own])])] += 1
@@ -156,6 +156,17 @@ def fit(texts: pd.DataFrame, dimensions: int = 8, epochs: int = 12, batch: int =
     return SubwordModel((emphasis * (vectors @ softmax)).astype(np.float32), float(bias))
 
 
+def _grams_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of all words in their order, and where each word's begin; built in parts to save memory."""
+    buckets, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for start in range(0, len(words), 20_000):
+        part = words[start:start + 20_000].tolist()
+        bucket, begins = _by_word(*subwords(part), len(part))
+        buckets.append(bucket)
+        sizes.append(np.diff(begins))
+    return np.concatenate(buckets), np.cumsum(np.concatenate(sizes))
+
+
 def _by_word(bucket: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams sorted by their word, and where each word's begin (one more than words)."""
     return bucket[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=words))])
