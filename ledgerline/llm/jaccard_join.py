@@ -34,6 +34,8 @@ PARTS = 32
 _TO_CELL = np.uint64(64 - CELLS.bit_length() + 1)
 #: Sets, of some 50 bytes each, up to which every task gets their keys.
 SENT_TO_ALL = 500_000
+#: Sizes of sets in one class differ by this factor at most.
+CLASS = 1.05
 #: Texts that are hashed at a time.
 TEXTS = 400
 
@@ -163,16 +165,31 @@ def _best_partners(lists: DataFrame) -> DataFrame:
 def _pairs_between_groups(lists: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that share enough of their prefixes to link, and how much.
 
-    On each list the largest group is only compared with the others, never with itself.
+    Sets of a group whose sizes are alike form a class. A set is first held
+    against whole classes: on so many of its lists does any member appear. Only
+    where that is enough for a link are the members looked at one by one, so a
+    set that merely resembles a large group costs as much as one comparison.
+    Always the set of the smaller group asks, and never one of the same group.
     """
-    meeting = (lists.groupBy("shingle", "group").count().groupBy("shingle")
-               .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    live = lists.join(meeting, "shingle").select("shingle", "set", "size", "group", (F.col("group") == F.col("main")).alias("in_main"))
-    x, y = live.where(~F.col("in_main")).alias("x"), live.alias("y")
-    size_x, size_y = F.col("x.size"), F.col("y.size")
-    once = F.col("y.in_main") | (F.col("x.set") < F.col("y.set"))
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & _near(size_x, size_y))
-            .groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count("*").alias("shared"), F.first(_needed(size_x, size_y)).alias("needed"))
+    rank = F.struct(F.count("*").alias("sets"), F.first("group").alias("id")).alias("rank")
+    ranks = lists.select("set", "group").distinct().groupBy("group").agg(rank)
+    meeting = lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
+    live = cut_lineage(lists.join(meeting, "shingle").join(ranks, "group").select(
+        "shingle", "set", "size", "group", "rank", F.floor(F.log(CLASS, F.col("size"))).cast("int").alias("class")))
+
+    classes = live.select("shingle", F.col("group").alias("of"), "class", F.col("rank").alias("other")).distinct()
+    # The fewest shingles that a member could need: at either end of the sizes that its class has and a link allows.
+    least = F.greatest(F.floor(F.pow(F.lit(CLASS), F.col("class"))) - 1, F.floor(F.col("size") * 3 / F.lit(4)))
+    most = F.least(F.ceil(F.pow(F.lit(CLASS), F.col("class") + 1)) + 1, F.ceil(F.col("size") * 4 / F.lit(3)))
+    hopes = (live.drop("class").join(classes, "shingle").where((F.col("rank") < F.col("other")) & (least <= most))
+             .groupBy("set", "size", "of", "class").count()
+             .where(F.col("count") >= F.least(_needed(F.col("size"), least), _needed(F.col("size"), most)) - 1)
+             .select("set", "of", "class"))
+
+    asked = live.select("shingle", "set", "size").join(hopes, "set")
+    members = live.select("shingle", F.col("group").alias("of"), "class", F.col("set").alias("b"), F.col("size").alias("size_b"))
+    return (asked.join(members, ["shingle", "of", "class"]).where(_near(F.col("size"), F.col("size_b")))
+            .groupBy(F.col("set").alias("a"), "b").agg(F.count("*").alias("shared"), F.first(_needed(F.col("size"), F.col("size_b"))).alias("needed"))
             .where("shared >= needed").select("a", "b", "shared"))
 
 

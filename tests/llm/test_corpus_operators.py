@@ -52,6 +52,22 @@ def test_similarity_groups_match_brute_force(docs, texts):
     assert jaccard_join.link_texts(docs.limit(0)).count() == 0
 
 
+def test_families_of_edited_copies_near_the_limit(spark):
+    """Texts are made up for the test: copies with so many edits that about half of them still link."""
+    rng, texts = random.Random(1), {}
+    for size in (40, 90, 200):
+        base = [f"w{rng.randrange(3_000)}" for _ in range(size)]
+        for _ in range(40):
+            words = list(base)
+            for _ in range(rng.randrange(1 + size // 18)):
+                at, edit = rng.randrange(len(words)), rng.choice("rdi")
+                words[at:at + (edit != "i")] = [] if edit == "d" else [f"e{rng.randrange(10**6)}"]
+            texts[len(texts)] = " ".join(words)
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    want = plain.components(texts)
+    assert got == want and len(set(want.values())) > 6
+
+
 @pytest.mark.parametrize("common", [3, 20_000])
 def test_repeated_spans_match_brute_force(docs, texts, common):
     gone = plain.without_repeats(texts, 200)
