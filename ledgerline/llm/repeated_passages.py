@@ -5,7 +5,9 @@ it. So passages are first dealt out by content. The least n-gram hash inside a
 passage is its anchor; equal passages have equal anchors. Neighbouring passages
 with one anchor form a stretch of text. Stretches whose anchor occurs once are
 unique. The others meet by anchor, equal ones collapse into one, and a suffix
-array over the different ones finds what they share.
+array over the different ones finds what they share. Where a line stands in very
+many texts, too many different stretches have one anchor for a task to hold;
+their passages are dealt out by all their bytes and counted.
 """
 
 from __future__ import annotations
@@ -85,15 +87,46 @@ def _refined(text: bytes, anchor: int, length: int, levels: int) -> Iterator[tup
     yield from zip(finer.tolist(), first.tolist(), (np.diff(np.append(first, len(least))) + length - 1).tolist())
 
 
+def _passages(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Every passage of each ``content``: where it starts, and a hash of all its bytes."""
+    sizes = rows["content"].map(len).to_numpy()
+    grams = _grams(np.frombuffer(b"".join(rows["content"]), np.uint8))
+    own = np.repeat(np.arange(len(rows)), sizes - length + 1)
+    at = np.arange(len(own)) - np.searchsorted(own, own)
+    first = (np.cumsum(sizes) - sizes)[own] + at
+    passage = np.zeros(len(own), np.uint64)
+    for step in [*range(0, length - GRAM, GRAM), length - GRAM]:
+        passage = mix(passage * np.uint64(0x9E3779B97F4A7C15) + grams[first + step])
+    return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[own], "name": rows["name"].to_numpy()[own],
+                         "at": at, "passage": passage.astype(np.int64)})
+
+
+def _counted(contents: DataFrame, length: int) -> DataFrame:
+    """What :func:`_shared` finds, for anchors with more different contents than a task can hold."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 2_000):
+                yield _passages(batch.iloc[start:start + 2_000], length)
+
+    contents = cut_lineage(contents)
+    passages = cut_lineage(contents.select("anchor", "name", "content").mapInPandas(deal, "anchor long, name long, at int, passage long"))
+    repeated = passages.groupBy("anchor", "passage").count().where("count > 1").select("anchor", "passage")
+    found = passages.join(repeated, ["anchor", "passage"]).select("anchor", "name", F.col("at").alias("begin"), (F.col("at") + length).alias("end"))
+    twice = contents.where("times > 1").select("anchor", "name", F.lit(0).alias("begin"), F.length("content").alias("end"))
+    return found.unionByName(twice)
+
+
 def _utf8(texts: pd.Series) -> list[bytes]:
     return [(text or "").encode() for text in texts]
 
 
-def repeated_spans(df: DataFrame, key: str, text: str, length: int, common: int = COMMON) -> DataFrame:
+def repeated_spans(df: DataFrame, key: str, text: str, length: int, common: int = COMMON, together: int = BLOCK) -> DataFrame:
     """Bytes covered by strings of ``length`` bytes that start more than once in all texts.
 
     Returns ``key`` and ``spans``, a sorted array of ``begin`` and ``end`` (excluded)
     that neither touch nor overlap, for texts that have any. ``key`` must be unique.
+    A task compares at most ``together`` bytes of different stretches with one anchor.
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages need {2 * GRAM} bytes or more")
@@ -126,15 +159,24 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int, common: int
             yield pd.DataFrame(rows, columns=["key", "anchor", "at", "content"])
 
     pieces = cut_lineage(texts.join(wanted, "key").mapInPandas(cut, f"key {kind}, anchor long, at int, content binary")
-                         .withColumn("name", F.xxhash64("content", F.length("content"))))
-    contents = pieces.groupBy("anchor", "name").agg(F.count("*").alias("times"), F.min("content").alias("content"))
+                         .withColumn("name", F.xxhash64("content", F.length("content"))).withColumn("size", F.length("content")))
+    # Few anchors can reach the limit, so all tasks get them.
+    large = cut_lineage(pieces.groupBy("anchor", "name").agg(F.max("size").alias("size"))
+                        .groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > together).select("anchor"))
+
+    def contents(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("anchor", "name").agg(F.count("*").alias("times"), F.min("content").alias("content"))
 
     def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(batches):
             yield _shared(group, length)
 
-    shared = contents.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+    any_large = not large.isEmpty()
+    held = pieces.join(F.broadcast(large), "anchor", "left_anti") if any_large else pieces
+    shared = contents(held).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         share, "anchor long, name long, begin int, end int")
+    if any_large:
+        shared = shared.unionByName(_counted(contents(pieces.join(F.broadcast(large), "anchor", "left_semi")), length))
     spans = pieces.select("key", "anchor", "name", "at").join(shared, ["anchor", "name"])
     spans = spans.groupBy("key").agg(F.sort_array(F.collect_list(
         F.struct((F.col("at") + F.col("begin")).alias("begin"), (F.col("at") + F.col("end")).alias("end")))).alias("found"))

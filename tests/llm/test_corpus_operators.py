@@ -79,6 +79,24 @@ def test_repeated_spans_match_brute_force(docs, texts, common):
         assert got.tolist() == flags, key
 
 
+def test_a_line_in_many_texts_is_compared_in_parts(spark):
+    """Texts are made up for the test: one line of 190 or 230 bytes with different words around it."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    line = " ".join(word() for _ in range(40))
+    texts = {i: " ".join(word() for _ in range(40)) + line[:230 if i % 3 else 190] + " ".join(word() for _ in range(40)) for i in range(60)}
+    texts |= {60: texts[1], 61: texts[2][100:500]}
+    gone = plain.without_repeats(texts, 200)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for together in (1_000, 10_000_000):
+        spans = {r.doc_id: r.spans for r in repeated_passages.repeated_spans(df, "doc_id", "text", 200, together=together).collect()}
+        for key, flags in gone.items():
+            got = np.zeros(len(flags), bool)
+            for span in spans.get(key, []):
+                got[span["begin"]:span["end"]] = True
+            assert got.tolist() == flags, (together, key)
+
+
 def test_removed_passages_leave_whole_characters(docs, texts):
     gone = plain.without_repeats(texts, 200)
     out = repeated_passages.remove_from_text(docs)
