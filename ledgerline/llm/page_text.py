@@ -3,15 +3,18 @@
 A page is a row of words and tags. Words count for the article, tags mostly
 against it; how much is learnt from pages that mark their article. One scan
 finds the contiguous stretch with the greatest sum. Weights depend on what a
-word stands in (links, lists, navigation, an element named like an advert), so
-furniture around and inside the article scores low and is left out.
+word stands in (links, lists, plain lines). Elements that look like furniture, such
+as navigation or an advert, are rows of their own: what they hold is left out of the
+text around them, and counts itself only if it outweighs what speaks against them.
+So an article is still found inside a wrapper that is named after its sidebar.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,11 +30,13 @@ from ledgerline.llm.sampling import first_in_hash_order
 #: Labelled pages that the weights are learnt from at most.
 SAMPLE_PAGES = 2_000
 
-#: Against each word outside a marked article.
-MARKED = 10.0
+#: Log-odds that speak against an element that looks like furniture at most, and without any evidence.
+AGAINST = -3.0
+#: Words that such an element must hold for each unit of its log-odds.
+LEAST_WORDS = 10
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "canvas", "math", "select", "textarea"}
-#: Elements that hold furniture, whatever their names.
+#: Elements that look like furniture, whatever their names.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "label"}
 #: Words in class, id or role that name furniture, as whole parts of the name.
 NAMED = re.compile(
@@ -56,12 +61,14 @@ _WHITE = re.compile(r"\s+")
 class Block:
     """A line of text with what it stands in.
 
-    ``tags`` counts the tags since the last block, with whether each stood in a marked article.
+    ``within`` has the start and the kind of each element around it that looks like
+    furniture. ``labelled`` tells whether a marked article is nearer than those.
+    ``tags`` counts the tags since the last block within the same elements, with whether each stood in a marked article.
     """
 
     text: str
     place: str
-    furniture: bool
+    within: tuple[tuple[int, str], ...]
     labelled: bool
     tags: Counter
 
@@ -72,26 +79,31 @@ def blocks(page: str | None) -> Iterator[Block]:
     Broken mark-up is read as far as it goes: elements left open end with those around them.
     """
     open_tags: list[tuple[str, str]] = []
-    pieces: list[str] = []
-    tags: Counter = Counter()
+    looks: list[tuple[int, int, str]] = []  # depth, start and kind of open elements that look like furniture
+    pieces: list[tuple[str, str, tuple, bool]] = []
+    tags: defaultdict[tuple, Counter] = defaultdict(Counter)
     page = page or ""
     at = 0
 
     def flush() -> Iterator[Block]:
         # Furniture inside a line is cut out of it; a line of nothing else is a block of its own.
-        own = [piece for piece in pieces if not piece[2]]
-        furniture = not "".join(text for text, _, _ in own).strip()
-        own = pieces if furniture else own
-        text = _WHITE.sub(" ", html.unescape("".join(text for text, _, _ in own))).strip()
+        outer = min((piece for piece in pieces if piece[0].strip()), key=lambda piece: len(piece[2]), default=("", "", (), False))
+        own = [piece for piece in pieces if len(piece[2]) <= len(outer[2])]
+        text = _WHITE.sub(" ", html.unescape("".join(piece[0] for piece in own))).strip()
         if text:
-            linked = sum(len(text) for text, where, _ in own if where == "link") > 0.5 * sum(len(text) for text, _, _ in own)
-            where = "link" if linked else "list" if any(where == "list" for _, where, _ in own) else "body"
-            yield Block(text, where, furniture, marked(), tags.copy())
-            tags.clear()
+            linked = sum(len(piece[0]) for piece in own if piece[1] == "link") > 0.5 * sum(len(piece[0]) for piece in own)
+            where = "link" if linked else "list" if any(piece[1] == "list" for piece in own) else "body"
+            yield Block(text, where, outer[2], outer[3], tags.pop(outer[2], Counter()))
         pieces.clear()
 
     def marked() -> bool:
-        return any(tag in ARTICLE for tag, _ in open_tags)
+        return any(tag in ARTICLE for tag, _ in open_tags[looks[-1][0] if looks else 0:])
+
+    def within() -> tuple[tuple[int, str], ...]:
+        return tuple(look[1:] for look in looks)
+
+    def count(tag: str) -> None:
+        tags[within()][tag, marked() or tag in ARTICLE] += 1
 
     while at < len(page):
         token = _TOKEN.match(page, at)
@@ -100,26 +112,37 @@ def blocks(page: str | None) -> Iterator[Block]:
         if not tag:
             states = {state for _, state in open_tags}
             if token[0][:2] not in ("<!", "<?") and "silent" not in states:
-                pieces.append((token[0], "link" if "link" in states else "list" if "list" in states else "body", "furniture" in states))
+                pieces.append((token[0], "link" if "link" in states else "list" if "list" in states else "body", within(), marked()))
             continue
         if tag not in INLINE:
             yield from flush()
-        tags[tag, marked() or tag in ARTICLE] += 1
         if token[1]:
+            count(tag)
             if any(name == tag for name, _ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
-        elif tag not in VOID and not token[3].endswith("/"):
+                while looks and looks[-1][0] >= len(open_tags):
+                    looks.pop()
+        elif tag in VOID or token[3].endswith("/"):
+            count(tag)
+        else:
             if tag in ("script", "style", "textarea", "title", "noscript"):
+                count(tag)
                 end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)
                 continue
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
-            named = tag not in {"body", "html", *ARTICLE} and any(NAMED.search(a or b or c) for a, b, c in _NAME.findall(token[3]))
-            furniture = named or tag in FURNITURE and not (tag == "header" and marked())
-            open_tags.append((tag, "silent" if tag in SILENT else "furniture" if furniture else
-                              {"a": "link", "ul": "list", "ol": "list"}.get(tag, "")))
+                while looks and looks[-1][0] >= len(open_tags):
+                    looks.pop()
+            names = [] if tag in {"body", "html", *ARTICLE} else [NAMED.search(a or b or c) for a, b, c in _NAME.findall(token[3])]
+            kind = next((name[0].strip().strip("_-").lower() for name in names if name), "")
+            if not kind and tag in FURNITURE and not (tag == "header" and marked()):
+                kind = f"<{tag}>"
+            if kind:
+                looks.append((len(open_tags), at, kind))
+            open_tags.append((tag, "silent" if tag in SILENT else "" if kind else {"a": "link", "ul": "list", "ol": "list"}.get(tag, "")))
+            count(tag)
     yield from flush()
 
 
@@ -130,7 +153,7 @@ def _words(block: Block) -> tuple[str, int]:
 
 
 def learn_weights(pages: DataFrame, key: str, page: str = "html", most: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Log-odds of each kind of word and tag to stand in the article, from pages that mark theirs.
+    """Log-odds of each kind of word, tag and element to stand in or hold the article, from pages that mark theirs.
 
     Reads at most ``most`` pages in hash order of ``key``.
     """
@@ -143,40 +166,47 @@ def learn_weights(pages: DataFrame, key: str, page: str = "html", most: int = SA
                 if any(block.labelled for block in found):
                     for block in found:
                         name, words = _words(block)
-                        (inside if block.labelled and not block.furniture else outside)[name] += words
+                        for kind in (name, *{f"in {kind}" for _, kind in block.within}):
+                            (inside if block.labelled else outside)[kind] += words
                         for (tag, labelled), times in block.tags.items():
                             (inside if labelled else outside)[f"<{tag}>"] += times
             names = sorted(inside | outside)
-            yield pd.DataFrame({"name": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]})
+            if names:
+                yield pd.DataFrame({"name": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]})
 
     sample = first_in_hash_order(pages, key, most).select(F.col(page).alias("page"))
     rows = (sample.mapInPandas(count, "name string, inside long, outside long")
             .groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
-    # A single word says less than a tag.
-    most_of = {r["name"]: 3.0 if r["name"][0] == "<" else 1.0 for r in rows}
-    return {r["name"]: float(np.clip(np.log((r["inside"] + 0.5) / (r["outside"] + 0.5)), -most_of[r["name"]], most_of[r["name"]]))
-            for r in rows}
+    # A single word says less than a tag. What looks like furniture never speaks for an article.
+    limits = {r["name"]: (AGAINST, 0.0) if r["name"].startswith("in ") else (-3.0, 3.0) if r["name"][0] == "<" else (-1.0, 1.0) for r in rows}
+    return {r["name"]: float(np.clip(np.log((r["inside"] + 0.5) / (r["outside"] + 0.5)), *limits[r["name"]])) for r in rows}
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring stretch of a page, one to a line.
 
-    Furniture is no part of the row that is scanned. Kinds of words and tags without
-    a weight speak for and against the article.
+    Each element that looks like furniture is a row of its own. Kinds of words and tags
+    without a weight speak for and against the article.
     """
-    found = [block for block in blocks(page) if not block.furniture]
-    marked = any(block.labelled for block in found)
-    best, here = (0.0, 0, 0), (0.0, 0)
-    for i, block in enumerate(found):
-        name, words = _words(block)
-        if marked:  # what the page itself marks outweighs all else
-            score = float(words if block.labelled else -MARKED * words)
-        else:
-            score = words * weights.get(name, 1.0) + sum(n * weights.get(f"<{tag}>", -0.5) for (tag, _), n in block.tags.items())
-        here = (here[0] + score, here[1]) if here[0] > 0 else (score, i)
-        if here[0] >= best[0]:
-            best = (here[0], here[1], i + 1)
-    return "\n".join(block.text for block in found[best[1]:best[2]] if block.labelled or not marked)
+    rows: dict[tuple, list[Block]] = {}
+    for block in blocks(page):
+        rows.setdefault(block.within, []).append(block)
+    most, text = 0.0, []
+    for within, found in rows.items():
+        best, here = (0.0, 0, 0), (0.0, 0)
+        for i, block in enumerate(found):
+            name, words = _words(block)
+            score = words * weights.get(name, 1.0)
+            # Tags stand before the words; a stretch can start behind them.
+            joined = here[0] + sum(n * weights.get(f"<{tag}>", -0.5) for (tag, _), n in block.tags.items())
+            here = (joined + score, here[1]) if min(here[0], joined) > 0 else (score, i)
+            if here[0] >= best[0]:
+                best = (here[0], here[1], i + 1)
+        against = sum(weights.get(f"in {kind}", AGAINST) for _, kind in within)
+        score = (best[0] + LEAST_WORDS * against) * math.exp(against)
+        if score > most:
+            most, text = score, found[best[1]:best[2]]
+    return "\n".join(block.text for block in text)
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float], page: str = "html", text: str = "text") -> DataFrame:

@@ -224,3 +224,21 @@ def test_article_is_found_with_and_without_marks(spark):
     got = {r.page_id: r.text for r in page_text.extract_text(pages, weights).collect()}
     article = "A & B\nFirst line of the text.\nSecond\nLast."
     assert got == {1: article, 2: article, 3: "", 4: "", 5: "cut"}
+
+
+def test_article_is_found_in_wrappers_and_beside_marked_teasers(spark):
+    """Pages are made up for the test."""
+    line = "These are the words of a long line that stands in the article of this page."
+    page = '<html><body>{}<nav><a href="/">Home</a></nav><div class="sidebar">Read this too</div>{}<footer>Copyright</footer>{}</body></html>'
+    body = f"<p>{line}</p>" * 6
+    marked = [(i, page.format("", f"<article>{body}</article>", "")) for i in range(5)]
+    teasers = "<article>More</article><article>Others</article>"
+    odd = [(10, page.format('<div class="layout has-sidebar">', f"<article>{body}</article>", "</div>")),
+           (11, page.format('<form id="search-page"><div class="no-sidebar">', body, "</div></form>")),
+           (12, page.format("", body + teasers, "")),
+           (13, page.format("", f"<article>{body}</article><p>Part two</p><article>{body}</article>", ""))]
+    weights = page_text.learn_weights(spark.createDataFrame(marked, "page_id int, html string"), "page_id")
+    got = {i: page_text.main_text(html, weights).split("\n") for i, html in odd}
+    assert got[10] == got[11] == [line] * 6
+    assert got[12][:6] == [line] * 6
+    assert got[13] == [line] * 6 + ["Part two"] + [line] * 6
