@@ -58,40 +58,46 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
 def address(url: Column) -> Column:
     """One spelling for the addresses that sites redirect to each other.
 
-    Scheme, ``www.`` and ``m.``, query, fragment, ``.html`` and a last slash make
-    no difference. Without a host there is no address.
+    Scheme, ``www.`` and ``m.``, fragment, ``.html`` and a last slash make no
+    difference. The query does, as it often names the page. Without a host there
+    is no address.
     """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     path = F.regexp_replace(F.regexp_replace(url_path(url), r"/$", ""), r"\.html?$", "")
-    return F.when(host != "", F.concat(host, path))
+    return F.when(host != "", F.concat(host, path, F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]+)", 1)))
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Edges ``a``, ``b`` between the addresses of pages and those they redirect to or call canonical."""
+    """URLs of pages, ``a``, and those they redirect to or call canonical, ``b``."""
     source, target = F.col("_url"), F.col("_to")
     links = (pages.select(F.col(url).alias("_url"), F.explode(F.array(
         F.regexp_extract(F.col(html), _CANONICAL, 1), F.regexp_extract(F.col(html), _REFRESH, 1))).alias("_to"))
-        .where(F.length("_to") > 0))
+        .where(F.length("_to") > 0).withColumn("_to", F.replace("_to", F.lit("&amp;"), F.lit("&"))))
     # Links may leave out the scheme, or the host too.
-    full = (F.when(F.contains(target, F.lit("://")), target).when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+    full = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
             .when(F.startswith(target, F.lit("/")), F.concat(F.lit("http://"), url_host(source), target))
+            .when(F.startswith(target, F.lit("#")), source)
+            .when(F.startswith(target, F.lit("?")), F.concat(F.lit("http://"), url_host(source), url_path(source), target))
             .otherwise(F.concat(F.lit("http://"), url_host(source), F.regexp_extract(url_path(source), "^(.*/)?", 0), target)))
-    return links.select(address(source).alias("a"), address(full).alias("b"))
+    return links.select(source.alias("a"), full.alias("b"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page.
 
-    ``links`` holds pairs ``a``, ``b`` of equivalent addresses as :func:`page_links`
-    finds them; redirect logs can be added. Pages that neither a rule nor an
+    ``links`` holds pairs ``a``, ``b`` of equivalent URLs as :func:`page_links` finds
+    them; redirect logs can be added. Rules also judge URLs that only links name, so a
+    block reaches pages that lead to a blocked one outside of ``pages``. Pages that neither a rule nor an
     equivalent page blocks are allowed, those without an address too. Columns of
     these names are replaced.
     """
     judged = (pages.drop("host", "path", "rule", "verdict")
               .withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
               .withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("_address", address(F.col(url))))
-    components = connected_components(links)
-    blocked = judged.where("_rule.verdict = 'block'").select("_address").distinct()
+    components = connected_components(links.select(address(F.col("a")).alias("a"), address(F.col("b")).alias("b")))
+    ends = links.select(F.explode(F.array("a", "b")).alias("_end"))
+    ends = ends.select(address(F.col("_end")).alias("_address"), fitting_rule(url_host(F.col("_end")), url_path(F.col("_end")), rules).alias("_rule"))
+    blocked = judged.select("_address", "_rule").unionByName(ends).where("_rule.verdict = 'block'").select("_address").distinct()
     group = F.coalesce("component", "_address")
     reached = (blocked.join(components, F.col("_address") == F.col("node"), "left").select(group.alias("component")).distinct())
     members = components.join(reached, "component", "left_semi").select("node")

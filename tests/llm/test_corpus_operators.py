@@ -160,6 +160,17 @@ def test_blocks_reach_equivalent_pages_but_not_allowed_ones(spark):
                    4: ("other.example", None, "allow"), 5: ("", None, "allow"), 6: ("", None, "allow"), 7: ("deep.mirror.example", None, "block")}
 
 
+def test_blocks_come_from_linked_urls_and_keep_to_their_query(spark):
+    """Pages are made up for the test."""
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://a.example/x", link.format("https://bad.example/x/never-crawled")), (2, "http://a.example/view?id=1", link.format("http://bad.example/x/?a=1&amp;b=2")),
+             (3, "http://a.example/view?id=2", ""), (4, "http://a.example/view?id=3", link.format("?id=1")), (5, "http://a.example/y", link.format("/y?next=http://bad.example/x/")),
+             (6, "https://www.a.example/view?id=1#top", "")]
+    df = spark.createDataFrame(pages, "page_id int, url string, html string")
+    judged = url_rules.judge_urls(df, [url_rules.UrlRule("block", "bad.example/x/")], url_rules.page_links(df))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "block"}
+
+
 def test_shards_are_even_gapless_and_move_few_rows(spark):
     df = spark.range(4_000).selectExpr("id as key", "'x' as slot")
     rows = sharding.assign_shards(df, "key", [1.0] * 4).collect()
