@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, licences, page_text, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules
+from ledgerline.llm import decontamination, jaccard_join, licences, page_text, quality, repeated_passages, sentencepiece_codec, sharding, toxicity, url_rules, warc
+from ledgerline.sources.storage import new_run_dir
 from ledgerline.sources.tables import read_table
 
 SHARDS = 24
@@ -130,3 +131,11 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = licences.scan(documents, licences.fit(licences.corpus_lines(documents, "doc_id")))
     return found.select("doc_id", "n_lines", F.size("notices").cast("long").alias("n_notices"),
                         F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, storing equal pages once, and read the archives back."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    files = warc.write_archives(warc.mark_revisits(pages, "page_id", "html"), new_run_dir(spark, "archives"), "page_id", "url", "html")
+    return warc.read_archives(files).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
