@@ -14,8 +14,11 @@ is joined once, not word by word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,29 +47,50 @@ def count_words(words: DataFrame, word: str = "word", least_letters: int = LEAST
             .where(F.col("n") >= least_times))
 
 
-def letter_vector(word: Column) -> Column:
-    """The letters of a word without their order, each with how often it came before: ``noon`` is n0 n1 o0 o1."""
-    letters = F.array_sort(F.split(word, ""))
-    return F.transform(letters, lambda letter, i: F.concat(letter, (i + 1 - F.array_position(letters, letter)).cast("string")))
+def letters_of(word: Column) -> Column:
+    """The letters of a word without their order."""
+    return F.array_join(F.array_sort(F.split(word, "")), "")
 
 
-def signatures(vector: Column, parts: int = PARTS, far: int = FAR) -> Column:
-    """What a vector holds in each choice of all but ``far`` parts; near vectors share one at least."""
-    rank = lambda place: F.coalesce(F.nullif(F.instr(F.lit(LETTERS), F.substring(place, 1, 1)), F.lit(0)), F.ascii(place))
-    part_of = lambda place: F.pmod(rank(place) + F.substring(place, 2, 9).cast("int") * (parts // 2), F.lit(parts))
-    in_part = lambda k: lambda place: part_of(place) == k
-    held = [F.array_join(F.filter(vector, in_part(k)), "") for k in range(parts)]
-    return F.array(*[F.concat_ws("|", F.lit(str(number)), *[held[k] for k in range(parts) if k not in left_out])
-                     for number, left_out in enumerate(combinations(range(parts), far))])
+@lru_cache(maxsize=100_000)
+def _place(letter: str, before: int) -> tuple[int, int, int]:
+    """Of a place of the vectors: its part, a hash, and one of 64 bits."""
+    rank = LETTERS.find(letter) if letter in LETTERS else ord(letter)
+    mixed = (ord(letter) << 32 | before + 1) * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 31) * 0xBF58476D1CE4E5B9 % 2**64
+    return (rank + before * (PARTS // 2)) % PARTS, mixed, 1 << (mixed >> 58)
+
+
+def sign(letters: str) -> tuple[int, list[int]]:
+    """The vector of ``letters`` in 64 bits, and its signatures as hashes, one for each choice of all but ``FAR`` parts.
+
+    Places may share a bit or a hash. Vectors then look closer than they are, never farther.
+    """
+    parts, bits, before = [0] * PARTS, 0, dict.fromkeys(letters, 0)
+    for letter in letters:
+        part, mixed, bit = _place(letter, before[letter])
+        parts[part] ^= mixed
+        bits |= bit
+        before[letter] += 1
+    kept = combinations(range(PARTS), PARTS - FAR)
+    return bits - (bits >> 63 << 64), [hash((number, *[parts[k] for k in choice])) for number, choice in enumerate(kept)]
+
+
+def _sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        letters = batch.column(0).to_pylist()
+        bits, signatures = zip(*map(sign, letters)) if letters else ((), ())
+        yield pa.RecordBatch.from_pydict({"letters": letters, "bits": pa.array(bits, pa.int64()), "signatures": pa.array(signatures, pa.list_(pa.int64()))})
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """All pairs of the distinct ``word`` that are one edit apart, both ways round: ``word, near``."""
-    spelt = cut_lineage(words.select("word", letter_vector(F.col("word")).alias("letters")))
-    vectors = spelt.select("letters").distinct().select("letters", F.explode(signatures(F.col("letters"))).alias("signature"))
-    a, b = vectors.toDF("a", "signature"), vectors.toDF("b", "signature")
+    spelt = cut_lineage(words.select("word", letters_of(F.col("word")).alias("letters")))
+    signed = cut_lineage(spelt.select("letters").distinct().mapInArrow(_sign_all, "letters string, bits long, signatures array<long>"))
+    signed = signed.select("letters", "bits", F.explode("signatures").alias("signature"))
+    a, b = signed.toDF("a", "bits_a", "signature"), signed.toDF("b", "bits_b", "signature")
+    differ = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     # Words with the same letters are never one edit apart.
-    differ = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
     close = cut_lineage(a.join(b, "signature").where((F.col("a") < F.col("b")) & (differ <= FAR)).select("a", "b").distinct())
     found = (close.join(spelt.toDF("word", "a"), "a").join(spelt.toDF("near", "b"), "b")
              .where(F.levenshtein("word", "near", 1) == 1).select("word", "near"))
