@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ledgerline.operators import events, mining
+from ledgerline.operators import events, mining, sequences
 from ledgerline.sources.sinks import write_lines, write_table
 from ledgerline.sources.storage import cut_lineage, new_run_dir
 from ledgerline.sources.tables import read_table
@@ -122,3 +122,8 @@ def recommend_items_for_customers(spark: SparkSession, tables_dir: str, min_supp
             .join(history, ["customer_id", "item"], "left_anti"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
     return best.withColumn("rank", F.row_number().over(order)).select("customer_id", "item", "score", "rank")
+
+
+def frequent_purchase_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.5) -> DataFrame:
+    """What loyalty customers buy in which order over their visits."""
+    return sequences.frequent_sequences(_scans(spark, tables_dir).withColumn("day", F.to_date("ts")), min_support)

@@ -152,6 +152,28 @@ def stream_hourly_item_counts(events: DataFrame, output: str, late_output: str,
     return counted, dropped
 
 
+def stream_final_store_hours(events: DataFrame, output: str, checkpoint: str, max_delay: str = "24 hours",
+                             until_caught_up: bool = True) -> StreamingQuery:
+    """Append units and events per store and hour to ``output``, each hour once, when it is final.
+
+    An event counts if it is a purchase that arrived 0 to ``max_delay`` after it happened. An hour
+    is final once a counted event happened ``max_delay`` or more after its end: what
+    happened in it can then only arrive too late. Hours that aren't final at the end of the input
+    stay in the state, and a later run on the same checkpoint finishes them. The rows don't depend on
+    how the input is cut into batches, as long as it comes in order of arrival.
+
+    Copies of an event are dropped within its hour. The end of the hour, not the event's own time, decides
+    when state is dropped, so an event that arrives at the last moment still counts.
+    """
+    counted = event_ops.bought(events).where(event_ops.micros_between("ts", "ingest_ts").between(0, _micros(max_delay)))
+    hours = (counted.withColumn("_at", as_instant("ts")).withWatermark("_at", max_delay)
+             .select("store_id", "event_id", "qty", F.window("_at", "1 hour").alias("hour"))
+             .dropDuplicates(["event_id", "hour"]).groupBy("store_id", "hour")
+             .agg(F.sum("qty").cast("long").alias("units"), F.count("*").alias("events"))
+             .select("store_id", as_wall_clock("hour.start").alias("window_start"), "units", "events"))
+    return _run(hours.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, until_caught_up)
+
+
 def close_open_windows(spark: SparkSession, events: DataFrame, output: str, closed_output: str,
                        watermark: str | None, max_delay: str = "24 hours") -> None:
     """At the end of a bounded input, write the hourly windows the stream has not emitted.
