@@ -170,8 +170,8 @@ def _finish(levels: list[DataFrame], group_cols: list[str]) -> DataFrame:
     return out.select(*group_cols, "items", F.col("freq").cast("long"))
 
 
-def count_itemsets(baskets: DataFrame, itemsets: DataFrame, items: str = "items") -> DataFrame:
-    """In how many ``baskets`` each of the given ``itemsets`` is: ``items, freq``.
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, items: str = "items", by: tuple[str, ...] = ()) -> DataFrame:
+    """In how many ``baskets`` each of the given ``itemsets`` is: ``items, freq``, for each group ``by`` itself.
 
     ``itemsets`` must hold every subset of its members, as frequent itemsets do.
     Baskets are then only extended along wanted itemsets, one item at a time.
@@ -179,13 +179,13 @@ def count_itemsets(baskets: DataFrame, itemsets: DataFrame, items: str = "items"
     """
     wanted = cut_lineage(itemsets.select(F.array_sort(items).alias("items")).distinct())
     largest = wanted.agg(F.max(F.size("items"))).first()[0] or 0
-    held = baskets.select(F.array().cast("array<string>").alias("items"), F.array_sort(F.array_distinct(items)).alias("rest"))
-    counts = wanted.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
+    held = baskets.select(*by, F.array().cast("array<string>").alias("items"), F.array_sort(F.array_distinct(items)).alias("rest"))
+    counts = held.select(*by, "items", F.lit(0).cast("long").alias("freq")).limit(0)
     for size in range(1, largest + 1):
-        longer = held.select("items", F.posexplode("rest").alias("pos", "item"), "rest").select(
-            F.concat("items", F.array("item")).alias("items"), F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"))
+        longer = held.select(*by, "items", F.posexplode("rest").alias("pos", "item"), "rest").select(
+            *by, F.concat("items", F.array("item")).alias("items"), F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"))
         held = cut_lineage(longer.join(wanted.where(F.size("items") == size), "items", "left_semi"))
-        counts = counts.unionByName(held.groupBy("items").agg(F.count("*").alias("freq")))
+        counts = counts.unionByName(held.groupBy(*by, "items").agg(F.count("*").alias("freq")))
     return counts
 
 
