@@ -17,6 +17,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -51,24 +52,36 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that mark the article itself.
 ARTICLE = {"article", "main"}
 
+# A quote opens a value only right after an equals sign; any other is part of a name or value.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)>?|[^<]+|<", re.S)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|"
+    r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>\"'][^\s>]*)|[^>=]|=)*+)>?|[^<]+|<", re.S)
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WHITE = re.compile(r"\s+")
 
 
+class Within(NamedTuple):
+    """The innermost element that looks like furniture: where it starts, how many are open, and how many of each kind."""
+
+    start: int
+    depth: int
+    kinds: tuple[tuple[str, int], ...]
+
+
+_NOTHING = Within(0, 0, ())
+
+
 @dataclass
 class Block:
     """A line of text with what it stands in.
 
-    ``within`` has the start and the kind of each element around it that looks like
-    furniture. ``labelled`` tells whether a marked article is nearer than those.
+    ``within`` tells what looks like furniture around it. ``labelled`` tells whether a marked article is nearer than those.
     ``tags`` counts the tags since the last block within the same elements, with whether each stood in a marked article.
     """
 
     text: str
     place: str
-    within: tuple[tuple[int, str], ...]
+    within: Within
     labelled: bool
     tags: Counter
 
@@ -79,16 +92,19 @@ def blocks(page: str | None) -> Iterator[Block]:
     Broken mark-up is read as far as it goes: elements left open end with those around them.
     """
     open_tags: list[tuple[str, str]] = []
-    looks: list[tuple[int, int, str]] = []  # depth, start and kind of open elements that look like furniture
-    pieces: list[tuple[str, str, tuple, bool]] = []
-    tags: defaultdict[tuple, Counter] = defaultdict(Counter)
+    # Of the open elements: how many have each name and state, how deep articles lie, and how deep and what looks like furniture.
+    names_open, states = Counter(), Counter()
+    articles: list[int] = []
+    looks: list[tuple[int, Within]] = []
+    pieces: list[tuple[str, str, Within, bool]] = []
+    tags: defaultdict[Within, Counter] = defaultdict(Counter)
     page = page or ""
     at = 0
 
     def flush() -> Iterator[Block]:
         # Furniture inside a line is cut out of it; a line of nothing else is a block of its own.
-        outer = min((piece for piece in pieces if piece[0].strip()), key=lambda piece: len(piece[2]), default=("", "", (), False))
-        own = [piece for piece in pieces if len(piece[2]) <= len(outer[2])]
+        outer = min((piece for piece in pieces if piece[0].strip()), key=lambda piece: piece[2].depth, default=("", "", _NOTHING, False))
+        own = [piece for piece in pieces if piece[2].depth <= outer[2].depth]
         text = _WHITE.sub(" ", html.unescape("".join(piece[0] for piece in own))).strip()
         if text:
             linked = sum(len(piece[0]) for piece in own if piece[1] == "link") > 0.5 * sum(len(piece[0]) for piece in own)
@@ -97,10 +113,19 @@ def blocks(page: str | None) -> Iterator[Block]:
         pieces.clear()
 
     def marked() -> bool:
-        return any(tag in ARTICLE for tag, _ in open_tags[looks[-1][0] if looks else 0:])
+        return bool(articles) and articles[-1] >= (looks[-1][0] if looks else 0)
+
+    def within() -> Within:
+        return looks[-1][1] if looks else _NOTHING
 
-    def within() -> tuple[tuple[int, str], ...]:
-        return tuple(look[1:] for look in looks)
+    def close() -> str:
+        name, state = open_tags.pop()
+        names_open[name] -= 1
+        states[state] -= 1
+        for inner in (articles, looks):
+            while inner and (inner[-1] if inner is articles else inner[-1][0]) >= len(open_tags):
+                inner.pop()
+        return name
 
     def count(tag: str) -> None:
         tags[within()][tag, marked() or tag in ARTICLE] += 1
@@ -110,19 +135,16 @@ def blocks(page: str | None) -> Iterator[Block]:
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:
-            states = {state for _, state in open_tags}
-            if token[0][:2] not in ("<!", "<?") and "silent" not in states:
-                pieces.append((token[0], "link" if "link" in states else "list" if "list" in states else "body", within(), marked()))
+            if token[0][:2] not in ("<!", "<?") and not states["silent"]:
+                pieces.append((token[0], "link" if states["link"] else "list" if states["list"] else "body", within(), marked()))
             continue
         if tag not in INLINE:
             yield from flush()
         if token[1]:
             count(tag)
-            if any(name == tag for name, _ in open_tags):
-                while open_tags.pop()[0] != tag:
+            if names_open[tag]:
+                while close() != tag:
                     pass
-                while looks and looks[-1][0] >= len(open_tags):
-                    looks.pop()
         elif tag in VOID or token[3].endswith("/"):
             count(tag)
         else:
@@ -132,16 +154,20 @@ def blocks(page: str | None) -> Iterator[Block]:
                 at = end.end() if end else len(page)
                 continue
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
-                open_tags.pop()
-                while looks and looks[-1][0] >= len(open_tags):
-                    looks.pop()
+                close()
             names = [] if tag in {"body", "html", *ARTICLE} else [NAMED.search(a or b or c) for a, b, c in _NAME.findall(token[3])]
             kind = next((name[0].strip().strip("_-").lower() for name in names if name), "")
             if not kind and tag in FURNITURE and not (tag == "header" and marked()):
                 kind = f"<{tag}>"
             if kind:
-                looks.append((len(open_tags), at, kind))
-            open_tags.append((tag, "silent" if tag in SILENT else "" if kind else {"a": "link", "ul": "list", "ol": "list"}.get(tag, "")))
+                kinds = Counter(dict(within().kinds)) + Counter([kind])
+                looks.append((len(open_tags), Within(at, within().depth + 1, tuple(sorted(kinds.items())))))
+            if tag in ARTICLE:
+                articles.append(len(open_tags))
+            state = "silent" if tag in SILENT else "" if kind else {"a": "link", "ul": "list", "ol": "list"}.get(tag, "")
+            open_tags.append((tag, state))
+            names_open[tag] += 1
+            states[state] += 1
             count(tag)
     yield from flush()
 
@@ -166,7 +192,7 @@ def learn_weights(pages: DataFrame, key: str, page: str = "html", most: int = SA
                 if any(block.labelled for block in found):
                     for block in found:
                         name, words = _words(block)
-                        for kind in (name, *{f"in {kind}" for _, kind in block.within}):
+                        for kind in (name, *{f"in {kind}" for kind, _ in block.within.kinds}):
                             (inside if block.labelled else outside)[kind] += words
                         for (tag, labelled), times in block.tags.items():
                             (inside if labelled else outside)[f"<{tag}>"] += times
@@ -188,7 +214,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     Each element that looks like furniture is a row of its own. Kinds of words and tags
     without a weight speak for and against the article.
     """
-    rows: dict[tuple, list[Block]] = {}
+    rows: dict[Within, list[Block]] = {}
     for block in blocks(page):
         rows.setdefault(block.within, []).append(block)
     most, text = 0.0, []
@@ -202,7 +228,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             here = (joined + score, here[1]) if min(here[0], joined) > 0 else (score, i)
             if here[0] >= best[0]:
                 best = (here[0], here[1], i + 1)
-        against = sum(weights.get(f"in {kind}", AGAINST) for _, kind in within)
+        against = sum(n * weights.get(f"in {kind}", AGAINST) for kind, n in within.kinds)
         score = (best[0] + LEAST_WORDS * against) * math.exp(against)
         if score > most:
             most, text = score, found[best[1]:best[2]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -253,3 +254,20 @@ def test_article_is_found_in_wrappers_and_beside_marked_teasers(spark):
     assert got[10] == got[11] == [line] * 6
     assert got[12][:6] == [line] * 6
     assert got[13] == [line] * 6 + ["Part two"] + [line] * 6
+
+
+@pytest.mark.parametrize("tag", ['<p class=x">', "<p don't>", '<p title=a"b\'c>', "<p class = 'x>y'>", '<p a="1"b="2>3">', "<p x=>"])
+def test_stray_quotes_in_tags_lose_no_text(tag):
+    """Pages are made up for the test."""
+    assert page_text.main_text(f"{tag}Hello world one</p><p>Second para</p>", {}) == "Hello world one\nSecond para"
+
+
+def test_time_follows_the_length_of_pages_with_unclosed_tags():
+    """The page is made up for the test; sixteen times as long, it may take 40 times as long but not 256."""
+    for unit in ("<div><font>word ", "<div class=ad>word ", "<p a='", "<", "<a b "):
+        took = []
+        for times in (1_000, 16_000):
+            start = time.process_time()
+            page_text.main_text(unit * times, {})
+            took.append(time.process_time() - start)
+        assert took[1] < 40 * max(took[0], 0.02), unit
