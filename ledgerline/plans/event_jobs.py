@@ -7,6 +7,8 @@ populations at once (per store, per trailing week).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,9 +130,22 @@ def rules_by_department(spark: SparkSession, tables_dir: str, min_support: float
     return mining.rules_from_itemsets(itemsets, min_confidence).select("antecedent", "consequent", "confidence")
 
 
-def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.05,
-                              fraction: float = 0.1, sample_ratio: float = 0.5, seed: int = 11) -> DataFrame:
-    """Frequent itemsets at ``min_support`` found from a seeded sample, then verified.
+#: Chance that a sample misses a given frequent itemset, at most.
+MISS = 1e-10
+
+
+def sample_fraction(n: int, min_support: float, ratio: float, fraction: float) -> float:
+    """The part of ``n`` baskets to sample: ``fraction``, or more where that is too few.
+
+    An itemset at ``min_support`` must come up in ``ratio`` as many sampled baskets as expected,
+    but for a chance of ``MISS`` (Chernoff's bound). Small tables are read whole.
+    """
+    needed = 2 * math.log(1 / MISS) / (min_support * (1 - ratio) ** 2)
+    return min(1.0, max(fraction, needed / max(n, 1)))
+
+
+def sampled_itemsets(lines: DataFrame, min_support: float, fraction: float, sample_ratio: float = 0.5, seed: int = 11) -> DataFrame:
+    """Itemsets at ``min_support`` of the baskets in ``lines`` (``line_id, value``): ``items, est_support``.
 
     Rows are sampled by a hash of their line id and the seed, so the sample is
     the same on every run and partitioning. The sample is mined at the lower
@@ -139,17 +154,24 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support:
     ``min_support`` are kept, so ``est_support`` carries no sampling error.
     Baskets are only extended along candidates, never to every subset.
     """
-    lines = read_table(spark, tables_dir, "basket_lines").select("line_id", "value")
     baskets = cut_lineage(basket_ops.clean_lines(lines))
-    n = max(baskets.count(), 1)
-    picked = F.pmod(F.xxhash64(F.col("line_id"), F.lit(seed)), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
-    sample = baskets.where(picked)
-    candidates = mining.frequent_itemsets(sample, min_support * sample_ratio).select("items")
-    return (mining.count_itemsets(baskets, candidates)
-            .select("items", (F.col("freq") / F.lit(float(n))).alias("est_support"))
+    n = baskets.count()
+    part = sample_fraction(n, min_support, sample_ratio, fraction)
+    if part < 1:
+        picked = F.pmod(F.xxhash64(F.col("line_id"), F.lit(seed)), F.lit(1_000_000)) < F.lit(math.ceil(part * 1_000_000))
+        candidates = mining.frequent_itemsets(baskets.where(picked), min_support * sample_ratio).select("items")
+        found = mining.count_itemsets(baskets, candidates)
+    else:
+        found = mining.frequent_itemsets(baskets, min_support)
+    return (found.select("items", (F.col("freq") / F.lit(float(max(n, 1)))).alias("est_support"))
             .where(F.col("est_support") >= F.lit(float(min_support))))
 
 
+def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.05, fraction: float = 0.1) -> DataFrame:
+    """Frequent itemsets of the basket exports, looked for in a tenth of the lines and counted over all."""
+    return sampled_itemsets(read_table(spark, tables_dir, "basket_lines").select("line_id", "value"), min_support, fraction)
+
+
 def merge_daily_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and item, baskets received that day; each day's load replaces that day.
 

@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 
 from ledgerline.operators import itemset_search, mining, significance
+from ledgerline.plans import event_jobs
 
 
 def subsets(basket, least: int = 1):
@@ -106,3 +107,14 @@ def test_significant_rules_match_exact_chances(spark):
 def test_tiny_chances_stay_finite():
     tail = significance.log10_tail([10**6, 10, 10], [10**5, 5, 0], [10**5, 5, 3], [10**5, 5, 0])
     assert -200_000 < tail[0] < -100_000 and abs(tail[1] - math.log10(1 / 252)) < 1e-9 and tail[2] == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 8, 300, 12_000])
+def test_samples_miss_no_frequent_itemset(spark, n):
+    baskets = made_up(12, n)
+    counts = Counter(items for basket in baskets for items in subsets(basket))
+    want = {items: found / n for items, found in counts.items() if found >= 0.05 * n}
+    lines = spark.createDataFrame([(number, " ".join(basket)) for number, basket in enumerate(baskets)], "line_id long, value string")
+    got = {tuple(row["items"]): row.est_support for row in event_jobs.sampled_itemsets(lines, 0.05, 0.1).collect()}
+    assert got == want
+    assert event_jobs.sample_fraction(10**9, 0.05, 0.5, 0.1) == 0.1
