@@ -51,3 +51,11 @@ def largest_distances(baseline: DataFrame, samples: DataFrame, feature: str, sam
     at = gap(F.col("_base_up_to"), F.col("_own_up_to"))
     before = gap(F.col("_base_up_to") - F.col("_base"), F.col("_own_up_to") - F.col("_own"))
     return both.groupBy(feature, sample).agg(F.first("n").alias("n"), F.max(F.greatest(at, before)).alias("distance"))
+
+
+def medians(rows: DataFrame, feature: str, value: str) -> DataFrame:
+    """The exact median of each feature: ``feature, median``, the mean of the middle two if their number is even."""
+    counts = rows.groupBy(feature, value).agg(F.count("*").alias("_n"))
+    placed = running_totals(counts, [feature], value, {"_n": "_up_to"}).join(counts.groupBy(feature).agg(F.sum("_n").alias("_all")), feature)
+    reaches = lambda place: F.min(F.when(2 * F.col("_up_to") >= place, F.col(value)))
+    return placed.groupBy(feature).agg(((reaches(F.col("_all")) + reaches(F.col("_all") + 1)) / 2).alias("median"))

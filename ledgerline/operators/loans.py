@@ -56,14 +56,23 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.na.drop("any", subset=subset)
 
 
-def encode(df: DataFrame, swap_married_education: bool = False) -> DataFrame:
+def has_gap(df: DataFrame) -> F.Column:
+    """Whether a row has a NULL in any column or a NaN in a floating one."""
+    gap = F.lit(False)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        gap = gap | c.isNull() | (is_nan_safe(c) if _is_floating(f.dataType) else F.lit(False))
+    return gap
+
+
+def encode(df: DataFrame, swap_married_education: bool = False, keep_raw: bool = False) -> DataFrame:
     """The eight-column numeric table the classifiers train on.
 
     Columns are picked by position: 0 loan id, 1 gender, 2 married,
     4 education, 6 income, 8 amount, 10 credit history, 12 status. Indicators
     match exactly (case and spaces matter). ``swap_married_education``
     reproduces an encoding in which those two columns hold each other's
-    values. Apply to complete rows only; the output has no NULLs.
+    values. The output of complete rows has no NULLs. ``keep_raw`` adds the row itself as the struct ``raw``.
     """
     cols = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -84,6 +93,7 @@ def encode(df: DataFrame, swap_married_education: bool = False) -> DataFrame:
         parse_as(at(8), types[cols[8]], DoubleType()).alias("loanAmount"),
         parse_as(at(10), types[cols[10]], IntegerType()).alias("creditHistory"),
         indicator(at(12), POSITIVE["outcome"]).alias("outcome"),
+        *([F.struct(*[F.col(f"`{c}`") for c in cols]).alias("raw")] if keep_raw else []),
     )
 
 
@@ -133,11 +143,7 @@ def null_report(raw: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         aggs.append((F.count_if(is_nan_safe(c)) if _is_floating(f.dataType) else F.lit(0).cast("long")).alias(f"x{i}"))
-    gap = F.lit(False)
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        gap = gap | c.isNull() | (is_nan_safe(c) if _is_floating(f.dataType) else F.lit(False))
-    aggs.append(F.count_if(gap).alias("nall"))
+    aggs.append(F.count_if(has_gap(raw)).alias("nall"))
     aggs.append(F.count(F.lit(1)).alias("rows"))
     row = raw.agg(*aggs)
     entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),

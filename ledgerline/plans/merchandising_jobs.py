@@ -127,3 +127,34 @@ def recommend_items_for_customers(spark: SparkSession, tables_dir: str, min_supp
 def frequent_purchase_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.5) -> DataFrame:
     """What loyalty customers buy in which order over their visits."""
     return sequences.frequent_sequences(_scans(spark, tables_dir).withColumn("day", F.to_date("ts")), min_support)
+
+
+def replacements(scans: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Active items that sell with the same things as inactive ones of their department: ``delisted, replacement, likeness``.
+
+    ``likeness`` is the cosine between how often baskets hold either item together with each third item. Items nobody
+    bought are left out.
+    """
+    baskets = cut_lineage(events.collect_baskets(scans.select("basket_id", "item").distinct(), ["basket_id"]).select("items"))
+    bought = baskets.select(F.explode("items").alias("item")).distinct()
+    known = cut_lineage(catalog.where("department is not null").select(F.col("item_code").alias("item"), "department", "is_active").join(bought, "item", "left_semi"))
+    # Only items with a possible replacement are paired with what they sell with.
+    wanted = known.join(known.groupBy("department").agg(F.min("is_active").alias("_all"), F.max("is_active").alias("_any")).where("_any and not _all"), "department", "left_semi")
+    pairs = (baskets.select(F.explode("items").alias("item"), "items").join(wanted.select("item"), "item", "left_semi")
+             .select("item", F.explode("items").alias("other")).where("item != other")
+             .groupBy("item", "other").agg(F.count("*").cast("double").alias("n")))
+    pairs = cut_lineage(pairs.join(wanted, "item"))
+    side = lambda active, name, n: pairs.where(F.col("is_active") == active).select("department", "other", F.col("item").alias(name), F.col("n").alias(n))
+    products = side(False, "delisted", "_a").join(side(True, "replacement", "_b"), ["department", "other"]).groupBy("delisted", "replacement").agg(F.sum(F.col("_a") * F.col("_b")).alias("_product"))
+    squares = pairs.groupBy("item").agg(F.sum(F.col("n") ** 2).alias("squares"))
+    of = lambda active, name: wanted.where(F.col("is_active") == active).join(squares, "item", "left").select("department", F.col("item").alias(name), F.coalesce("squares", F.lit(0.0)).alias(f"_{name}"))
+    together = pairs.select(F.col("item").alias("delisted"), F.col("other").alias("replacement"), "n")
+    both = (of(False, "delisted").join(of(True, "replacement"), "department").join(products, ["delisted", "replacement"], "left").join(together, ["delisted", "replacement"], "left"))
+    own = F.coalesce("n", F.lit(0.0)) ** 2
+    root = F.sqrt((F.col("_delisted") - own) * (F.col("_replacement") - own))
+    return both.select("delisted", "replacement", F.when(root > 0, F.least(F.coalesce("_product", F.lit(0.0)) / root, F.lit(1.0))).otherwise(0.0).alias("likeness"))
+
+
+def replace_delisted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What could take the place of items that are no longer sold."""
+    return replacements(_scans(spark, tables_dir), read_table(spark, tables_dir, "item_catalog"))

@@ -22,6 +22,12 @@ def test_department_pairs_match_sql(spark, data_root, folder):
                      ("purchase_events", "item_catalog"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replacements_match_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(jobs.replace_delisted_items(spark, tables), sql_text("likeness_of_replacements"), tables, ("purchase_events", "item_catalog"))
+
+
 def test_repaired_lines_use_catalog_codes(spark):
     """Lines are made up for the test."""
     catalog = spark.createDataFrame([("café",), ("Tea",), ("tea",), ("milk",)], "item_code string")
