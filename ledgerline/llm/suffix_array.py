@@ -7,6 +7,27 @@ import numpy as np
 END = 0
 
 
+def _sorted_starts(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """``starts`` in the order of the ``depth`` bytes from each, of which ``words`` holds eight from every place.
+
+    Only starts that are still equal are compared by their next eight bytes.
+    """
+    starts = starts.copy()
+    tied, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for at in range(0, depth, 8):
+        if not len(tied):
+            break
+        own = starts[tied]
+        word = words[own + at].astype(np.uint64)
+        order = np.lexsort((word, group))
+        word = word[order]
+        starts[tied] = own[order]
+        group = np.cumsum(np.append(True, (word[1:] != word[:-1]) | (group[1:] != group[:-1]))) - 1
+        more = np.bincount(group)[group] > 1
+        tied, group = tied[more], group[more]
+    return starts
+
+
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of ``data`` (bytes), sorted by ``depth`` bytes at least.
 
@@ -16,8 +37,8 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """
     data = np.append(data, np.uint8(END))
     n = len(data)
-    padded = np.concatenate([data, np.full(depth, END, np.uint8)])
-    view = np.ndarray((n,), f"S{depth}", padded, strides=(1,))
+    padded = np.concatenate([data, np.full(depth + 8, END, np.uint8)])
+    words = np.ndarray((n + depth,), ">u8", padded, strides=(1,))
     # Whether the next byte that differs is greater. Ends are sorted by hand.
     change = np.diff(data.astype(np.int16))
     last = np.minimum.accumulate(np.where(change != 0, np.arange(n - 1), n - 1)[::-1])[::-1]
@@ -46,7 +67,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
             induce(found)
         own = by_hand[edges[byte]:edges[byte + 1]]
         if len(own):
-            own = own[np.argsort(view[own], kind="stable")]
+            own = _sorted_starts(words, own, depth)
             result.append(own)
             induce(own)
     order = np.concatenate(result)
@@ -64,8 +85,8 @@ def repeated_starts(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarr
     view = np.ndarray((len(data),), f"V{length}", padded, strides=(1,))
     same = np.zeros(len(order), bool)
     # Neighbours whose common prefix reaches the length, compared in slices to save memory.
-    for start in range(0, len(order) - 1, 100_000):
-        a, b = order[start:start + 100_000], order[start + 1:start + 100_001]
+    for start in range(0, len(order) - 1, 20_000):
+        a, b = order[start:start + 20_000], order[start + 1:start + 20_001]
         a = a[:len(b)]
         same[start + 1:start + 1 + len(b)] = view[a] == view[b]
     starts = np.zeros(len(data), bool)
