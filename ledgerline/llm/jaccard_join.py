@@ -8,8 +8,9 @@ is skipped by its position. What is known of one text is used for those like it:
 * texts with the same shingles are one set,
 * each set is first compared with the best representative that its index lists
   name; once linked, it shares the answers of its group,
-* only lists on which several groups meet are read again, and only pairs between
-  groups that share enough of their prefixes are compared.
+* only lists on which several groups meet are read again. A set that shares enough
+  of its prefix with a group is counted once against what most of its members
+  hold; what each member adds and lacks then gives the answer for that member.
 
 Every comparison that decides is made on the whole texts.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -36,6 +37,11 @@ _TO_CELL = np.uint64(64 - CELLS.bit_length() + 1)
 SENT_TO_ALL = 500_000
 #: Sizes of sets in one class differ by this factor at most.
 CLASS = 1.05
+#: Shingles of group members that a task holds at a time, and sets that one task compares with them.
+TOGETHER = 400_000
+ASKING = 2_000
+#: Keys over which the rows of a group are spread when they are joined by group.
+SPREAD = 16
 #: Texts that are hashed at a time.
 TEXTS = 400
 
@@ -162,35 +168,102 @@ def _best_partners(lists: DataFrame) -> DataFrame:
     return named.groupBy(F.col("set").alias("a")).agg(F.max_by("other", F.struct("count", "other")).alias("b"))
 
 
-def _pairs_between_groups(lists: DataFrame) -> DataFrame:
-    """Pairs of sets from different groups that share enough of their prefixes to link, and how much.
+def _between_groups(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which sets may link with sets of other groups, and the sets that they ask.
 
-    Sets of a group whose sizes are alike form a class. A set is first held
-    against whole classes: on so many of its lists does any member appear. Only
-    where that is enough for a link are the members looked at one by one, so a
-    set that merely resembles a large group costs as much as one comparison.
+    Sets of a group whose sizes are alike form a class, cut into blocks that a
+    task can hold. A set asks whole classes: on so many of its lists does any
+    member appear. Its longest lists are skipped, as many as a link can spare.
     Always the set of the smaller group asks, and never one of the same group.
     """
-    rank = F.struct(F.count("*").alias("sets"), F.first("group").alias("id")).alias("rank")
-    ranks = lists.select("set", "group").distinct().groupBy("group").agg(rank)
-    meeting = lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    live = cut_lineage(lists.join(meeting, "shingle").join(ranks, "group").select(
-        "shingle", "set", "size", "group", "rank", F.floor(F.log(CLASS, F.col("size"))).cast("int").alias("class")))
-
-    classes = live.select("shingle", F.col("group").alias("of"), "class", F.col("rank").alias("other")).distinct()
+    sets = (lists.select("set", "group").distinct().groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
+            .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    meeting = (lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("length"))
+               .where("low < high").select("shingle", "length"))
+    own = Window.partitionBy("set")
+    live = cut_lineage(
+        lists.join(meeting, "shingle").withColumn("spread", F.pmod(F.xxhash64("set"), F.lit(SPREAD)).cast("int"))
+        .join(sets, ["group", "spread"], "left").select(
+            "shingle", "set", "size", "group", F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), F.col("group").alias("id")).alias("rank"),
+            F.floor(F.log(CLASS, F.col("size"))).cast("int").alias("class"),
+            F.row_number().over(own.orderBy("length", "shingle")).alias("nth"), F.count("*").over(own).alias("lists"))
+        .withColumn("blocks", F.ceil(F.col("rank.sets") * F.pow(F.lit(CLASS), F.col("class") + 1) / F.lit(TOGETHER)).cast("int")))
+
+    classes = live.select("shingle", F.col("group").alias("of"), "class", "blocks", F.col("rank").alias("other")).distinct()
     # The fewest shingles that a member could need: at either end of the sizes that its class has and a link allows.
     least = F.greatest(F.floor(F.pow(F.lit(CLASS), F.col("class"))) - 1, F.floor(F.col("size") * 3 / F.lit(4)))
     most = F.least(F.ceil(F.pow(F.lit(CLASS), F.col("class") + 1)) + 1, F.ceil(F.col("size") * 4 / F.lit(3)))
-    hopes = (live.drop("class").join(classes, "shingle").where((F.col("rank") < F.col("other")) & (least <= most))
-             .groupBy("set", "size", "of", "class").count()
-             .where(F.col("count") >= F.least(_needed(F.col("size"), least), _needed(F.col("size"), most)) - 1)
-             .select("set", "of", "class"))
+    needed = F.greatest(F.least(_needed(F.col("size"), least), _needed(F.col("size"), most)) - 1, F.lit(1))
+    # Of the lists that a link needs, half may be among those skipped.
+    spared = F.floor(needed / F.lit(2))
+    asking = (live.drop("class", "blocks").join(classes, "shingle")
+              .where((F.col("rank") < F.col("other")) & (least <= most) & (F.col("lists") >= needed) & (F.col("nth") <= F.col("lists") - spared))
+              .groupBy("set", "size", "of", "class", "blocks").count().where(F.col("count") >= needed - spared)
+              .select("set", "of", "class", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    asked = live.select("set", F.col("group").alias("of"), "class", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("block")).distinct()
+    return asking, asked
+
+
+def _common_and_deltas(members: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of ``members``, which of them most hold, and for each shingle the members that differ from most.
 
-    asked = live.select("shingle", "set", "size").join(hopes, "set")
-    members = live.select("shingle", F.col("group").alias("of"), "class", F.col("set").alias("b"), F.col("size").alias("size_b"))
-    return (asked.join(members, ["shingle", "of", "class"]).where(_near(F.col("size"), F.col("size_b")))
-            .groupBy(F.col("set").alias("a"), "b").agg(F.count("*").alias("shared"), F.first(_needed(F.col("size"), F.col("size_b"))).alias("needed"))
-            .where("shared >= needed").select("a", "b", "shared"))
+    The members of shingle ``i`` stand from ``edges[i]`` to ``edges[i + 1]``.
+    """
+    owner = np.repeat(np.arange(len(members)), [len(own) for own in members])
+    known, shingle = np.unique(np.concatenate(members), return_inverse=True)
+    common = 2 * np.bincount(shingle) > len(members)
+    usual = common[shingle]
+    held = np.zeros((common.sum(), len(members)), bool)
+    held[(np.cumsum(common) - 1)[shingle[usual]], owner[usual]] = True
+    lacking, who = np.nonzero(~held)
+    place = np.concatenate([np.flatnonzero(common)[lacking], shingle[~usual]])
+    order = np.argsort(place, kind="stable")
+    return known, common, np.searchsorted(place[order], np.arange(len(known) + 1)), np.concatenate([who, owner[~usual]])[order]
+
+
+def _shared_with_each(own: np.ndarray, known: np.ndarray, common: np.ndarray, edges: np.ndarray, who: np.ndarray, members: int) -> np.ndarray:
+    """How many shingles ``own`` shares with each member: one count for all, mended by what each adds and lacks."""
+    at = np.searchsorted(known, own)
+    at = at[known.take(at, mode="clip") == own]
+    times = edges[at + 1] - edges[at]
+    places = np.repeat(edges[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    return common[at].sum() + np.bincount(who[places], np.repeat(np.where(common[at], -1, 1), times), members)
+
+
+def _links_between_groups(lists: DataFrame, whole: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between sets of different groups: at least one for each set and block of a class that link."""
+    asking, asked = _between_groups(lists)
+    asking, block = cut_lineage(asking), ["of", "class", "block"]
+    parts = cut_lineage(asking.groupBy(block).agg(F.ceil(F.count("*") / F.lit(ASKING)).cast("int").alias("parts")))
+    # Members go to every part of those who ask. Most blocks have one.
+    members = asked.join(parts, block).select(*block, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"), "set")
+    asking = asking.join(parts.where("parts > 1"), block, "left").select(
+        *block, F.pmod(F.xxhash64("set"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"), F.lit(True).alias("asks"), "set")
+    place = [*block, "part"]
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, names, members, deltas = None, [], [], None
+        for batch in batches:
+            links = []
+            for rows, sets in _texts([batch]):
+                for key, asks, name, own in zip(zip(*(rows[c].tolist() for c in place)), rows["asks"].tolist(), rows["set"].tolist(), sets):
+                    if key != current:
+                        current, names, members, deltas = key, [], [], None
+                    if not asks:
+                        names.append(name)
+                        members.append(own)
+                        continue
+                    if not members:
+                        continue
+                    deltas = deltas or _common_and_deltas(members)
+                    shared = _shared_with_each(own, *deltas, len(members))
+                    near = np.flatnonzero(100 * shared >= 75 * (len(own) + np.array([len(m) for m in members]) - shared))
+                    if len(near):
+                        links.append((name, names[near[0]]))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (members.unionByName(asking).join(whole, "set").repartition(*place).sortWithinPartitions(*place, "asks")
+            .mapInPandas(answer, "a long, b long"))
 
 
 def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,15 +282,7 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     sets = cut_lineage(members.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("key").alias("key")))
     whole = cut_lineage(texts.join(F.broadcast(sets) if sets.count() <= SENT_TO_ALL else sets, "key").select("set", "text"))
     links = cut_lineage(_linked(_best_partners(lists), whole))
-    # Most sets still apart join a group through the one they share most with. What is left is compared in full.
-    near = cut_lineage(_pairs_between_groups(cut_lineage(_grouped(lists, links))))
-    nearest = near.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    links = cut_lineage(links.unionByName(_linked(nearest, whole)))
-    groups = cut_lineage(connected_components(links))
-    apart = (near.join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-             .join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).join(nearest, ["a", "b"], "left_anti"))
-    further = cut_lineage(_linked(apart.select("a", "b"), whole))
+    further = cut_lineage(_links_between_groups(cut_lineage(_grouped(lists, links)), whole))
 
     grouped = cut_lineage(_grouped(members, links.unionByName(further)))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("key").alias("least"))
