@@ -2,19 +2,25 @@
 
 Jobs write their tables, exports and streaming checkpoints under the shared
 folder the cluster names in ``spark.checkpoint.dir``. Every run takes a fresh
-sub-folder, so reruns never collide and nothing outside it is ever removed.
+sub-folder, so reruns never collide. Only tables that a run wrote itself are ever
+removed, and only by :func:`keep_result_only`.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
 CONF_KEY = "spark.checkpoint.dir"
 
+#: Folders that the running step has written, while :func:`keep_result_only` watches one.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for this session's outputs and checkpoints.
@@ -51,10 +57,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/ledgerline/stage-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
+def keep_result_only(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``step`` returns as a table, then remove the tables that :func:`cut_lineage` wrote for it.
+
+    DataFrames that ``step`` made and kept elsewhere can't be read afterwards. If
+    it fails, its tables stay.
+    """
+    written: list[str] = []
+    watching = _written.set(written)
+    try:
+        result = step()
+    finally:
+        _written.reset(watching)
+    result = cut_lineage(result)
+    for folder in written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def cut_lineage_keep_layout(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` reliably, keeping its partitions and their row order.
 
