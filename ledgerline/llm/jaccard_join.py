@@ -61,8 +61,23 @@ def _set_name(own: np.ndarray) -> int | None:
     return int((own * weight).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _sign(own: np.ndarray) -> bytes:
+    """A bit for each of at least ``4 * len(own)`` cells: whether it holds an odd number of shingles.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in at
+    least as many shingles as their signs do in bits.
+    """
+    cells = 1 << max(4 * len(own) - 1, 63).bit_length()
+    return np.packbits(np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def _folded(sign: bytes, size: int) -> np.ndarray:
+    """``sign`` as the set would have it over ``size`` bytes of cells."""
+    return np.bitwise_xor.reduce(np.frombuffer(sign, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def _sets_and_order(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``key``, ``set`` and ``size`` of every text, and how common the shingles of each cell are.
+    """``key``, ``set``, ``size`` and ``sign`` of every text, and how common the shingles of each cell are.
 
     The second is a sketch of all texts: powers of two over the average. It has a
     fixed size and only orders shingles, so cells that different shingles share
@@ -74,8 +89,8 @@ def _sets_and_order(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
         for rows, sets in _texts(batches):
             cells += np.bincount((np.concatenate(sets) >> _TO_CELL).astype(np.int64), minlength=CELLS)
             yield pd.DataFrame({"key": rows["key"].astype("Int64"), "set": pd.array([_set_name(own) for own in sets], "Int64"),
-                                "size": [len(own) for own in sets], "part": None, "cells": None})
-        yield pd.DataFrame({"key": pd.array([None] * PARTS, "Int64"), "set": pd.array([None] * PARTS, "Int64"), "size": 0,
+                                "size": [len(own) for own in sets], "sign": [_sign(own) for own in sets], "part": None, "cells": None})
+        yield pd.DataFrame({"key": pd.array([None] * PARTS, "Int64"), "set": pd.array([None] * PARTS, "Int64"), "size": 0, "sign": None,
                             "part": range(PARTS), "cells": [zlib.compress(p.astype(np.int32).tobytes(), 1) for p in np.split(cells, PARTS)]})
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
@@ -84,11 +99,11 @@ def _sets_and_order(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
             total += np.frombuffer(zlib.decompress(cells), np.int32)
         return pd.DataFrame({"part": group["part"].iloc[:1], "cells": [total.tobytes()]})
 
-    both = cut_lineage(texts.mapInPandas(read, "key long, set long, size int, part int, cells binary"))
+    both = cut_lineage(texts.mapInPandas(read, "key long, set long, size int, sign binary, part int, cells binary"))
     rows = both.where("part is not null").select("part", "cells").groupBy("part").applyInPandas(add, "part int, cells binary").collect()
     total = np.concatenate([np.frombuffer(r["cells"], np.int64) for r in sorted(rows, key=lambda r: r["part"])] or [np.zeros(CELLS)])
     order = np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype(np.uint8)
-    return both.where("part is null").select("key", "set", "size"), order
+    return both.where("part is null").select("key", "set", "size", "sign"), order
 
 
 def _prefix(size: Column) -> Column:
@@ -230,40 +245,78 @@ def _shared_with_each(own: np.ndarray, known: np.ndarray, common: np.ndarray, ed
     return common[at].sum() + np.bincount(who[places], np.repeat(np.where(common[at], -1, 1), times), members)
 
 
-def _links_between_groups(lists: DataFrame, whole: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between sets of different groups: at least one for each set and block of a class that link."""
-    asking, asked = _between_groups(lists)
-    asking, block = cut_lineage(asking), ["of", "class", "block"]
-    parts = cut_lineage(asking.groupBy(block).agg(F.ceil(F.count("*") / F.lit(ASKING)).cast("int").alias("parts")))
-    # Members go to every part of those who ask. Most blocks have one.
-    members = asked.join(parts, block).select(*block, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"), "set")
-    asking = asking.join(parts.where("parts > 1"), block, "left").select(
-        *block, F.pmod(F.xxhash64("set"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"), F.lit(True).alias("asks"), "set")
-    place = [*block, "part"]
+BLOCK = ["of", "class", "block"]
+PLACE = [*BLOCK, "part"]
 
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, names, members, deltas = None, [], [], None
-        for batch in batches:
-            links = []
-            for rows, sets in _texts([batch]):
-                for key, asks, name, own in zip(zip(*(rows[c].tolist() for c in place)), rows["asks"].tolist(), rows["set"].tolist(), sets):
-                    if key != current:
-                        current, names, members, deltas = key, [], [], None
-                    if not asks:
-                        names.append(name)
-                        members.append(own)
-                        continue
-                    if not members:
-                        continue
-                    deltas = deltas or _common_and_deltas(members)
-                    shared = _shared_with_each(own, *deltas, len(members))
-                    near = np.flatnonzero(100 * shared >= 75 * (len(own) + np.array([len(m) for m in members]) - shared))
-                    if len(near):
-                        links.append((name, names[near[0]]))
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    return (members.unionByName(asking).join(whole, "set").repartition(*place).sortWithinPartitions(*place, "asks")
-            .mapInPandas(answer, "a long, b long"))
+
+def _meet(asking: DataFrame, asked: DataFrame, content: DataFrame) -> DataFrame:
+    """Members of each block, then the sets that ask it, in one task and with their ``content``."""
+    parts = cut_lineage(asking.groupBy(BLOCK).agg(F.ceil(F.count("*") / F.lit(ASKING)).cast("int").alias("parts")))
+    # Members go to every part of those who ask. Most blocks have one.
+    members = asked.join(parts, BLOCK).select(*BLOCK, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"), "set")
+    asking = asking.join(parts.where("parts > 1"), BLOCK, "left").select(
+        *BLOCK, F.pmod(F.xxhash64("set"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"), F.lit(True).alias("asks"), "set")
+    # Written first, so the join knows how few they may be and need not shuffle all contents.
+    return cut_lineage(members.unionByName(asking)).join(content, "set").repartition(*PLACE).sortWithinPartitions(*PLACE, "asks")
+
+
+def _with_members(rows: pd.DataFrame, contents: list, held: dict) -> Iterator[tuple[tuple, int, object, dict]]:
+    """Each set that asks, with its place, its content and the members ``held`` of its block, if there are any."""
+    for place, asks, name, own in zip(zip(*(rows[c].tolist() for c in PLACE)), rows["asks"].tolist(), rows["set"].tolist(), contents):
+        if place != held.get("place"):
+            held.clear()
+            held.update(place=place, names=[], members=[])
+        if not asks:
+            held["names"].append(name)
+            held["members"].append(own)
+        elif held["members"]:
+            yield place, name, own, held
+
+
+def _hopeful(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sets whose signs let them link with a member of the block they ask."""
+    held: dict = {}
+    for batch in batches:
+        found = []
+        for place, name, (size, sign), block in _with_members(batch, list(zip(batch["size"].tolist(), batch["sign"])), held):
+            if "signs" not in block:
+                block["cells"] = min(len(own) for _, own in block["members"])
+                block["signs"] = np.array([_folded(own, block["cells"]) for _, own in block["members"]])
+                block["sizes"] = np.array([size for size, _ in block["members"]])
+            cells = min(block["cells"], len(sign))
+            signs = block["signs"] if cells == block["cells"] else np.array([_folded(own.tobytes(), cells) for own in block["signs"]])
+            differ = np.bitwise_count(signs ^ _folded(sign, cells)).sum(axis=1, dtype=np.int64)
+            # Linked sets differ in a seventh of the sum of their sizes at most.
+            if (7 * differ <= size + block["sizes"]).any():
+                found.append((name, *place[:3]))
+        yield pd.DataFrame(found, columns=["set", *BLOCK])
+
+
+def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A link ``a``, ``b`` for each set that links with a member of the block it asks."""
+    held: dict = {}
+    for batch in batches:
+        links = []
+        for rows, sets in _texts([batch]):
+            for _, name, own, block in _with_members(rows, sets, held):
+                if "deltas" not in block:
+                    block["deltas"] = _common_and_deltas(block["members"])
+                    block["sizes"] = np.array([len(member) for member in block["members"]])
+                shared = _shared_with_each(own, *block["deltas"], len(block["members"]))
+                near = np.flatnonzero(100 * shared >= 75 * (len(own) + block["sizes"] - shared))
+                if len(near):
+                    links.append((name, block["names"][near[0]]))
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links_between_groups(lists: DataFrame, signs: DataFrame, whole: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between sets of different groups: at least one for each set and block of a class that link.
+
+    Only sets whose signs leave hope are compared by their texts.
+    """
+    asking, asked = _between_groups(lists)
+    hopeful = _meet(cut_lineage(asking), asked, signs).mapInPandas(_hopeful, "set long, of long, class int, block int")
+    return _meet(cut_lineage(hopeful), asked, whole).mapInPandas(_links, "a long, b long")
 
 
 def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -280,11 +333,12 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     lists = cut_lineage(entries.join(shared, "shingle").distinct())
 
     sets = cut_lineage(members.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("key").alias("key")))
+    signs = members.join(sets.select("key"), "key").select("set", "size", "sign")
     whole = cut_lineage(texts.join(F.broadcast(sets) if sets.count() <= SENT_TO_ALL else sets, "key").select("set", "text"))
     links = cut_lineage(_linked(_best_partners(lists), whole))
-    further = cut_lineage(_links_between_groups(cut_lineage(_grouped(lists, links)), whole))
+    further = cut_lineage(_links_between_groups(cut_lineage(_grouped(lists, links)), signs, whole))
 
-    grouped = cut_lineage(_grouped(members, links.unionByName(further)))
+    grouped = cut_lineage(_grouped(members.drop("sign"), links.unionByName(further)))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("key").alias("least"))
     return grouped.join(least, "group", "left").select(
         F.col("key").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("least", "key").alias("component_id"))
