@@ -103,6 +103,27 @@ def backtest_basket_rules(spark: SparkSession, tables_dir: str, later_from: str
                     F.when(F.col("_later") > 0, F.coalesce("_held", F.lit(0)) / F.col("_later")).alias("later_confidence")))
 
 
+def recommended_items(scans: DataFrame, itemsets: DataFrame, rules: DataFrame) -> DataFrame:
+    """What ``rules`` point to from what each loyalty customer has bought and doesn't have yet: ``customer_id, item, score, rank``.
+
+    ``rules`` has ``antecedent, item, confidence``, made from ``itemsets``. A customer is one row with all they bought.
+    They meet a rule through the rarest item of its antecedent only, and the row tells at once whether they have the others.
+    """
+    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    rarest = (rules.select("antecedent", F.explode("antecedent").alias("item")).distinct().join(singles, "item")
+              .groupBy("antecedent").agg(F.min_by("item", F.struct("freq", "item")).alias("bought")))
+    offers = cut_lineage(rules.groupBy("antecedent").agg(F.collect_list(F.struct("item", "confidence")).alias("offers")).join(rarest, "antecedent"))
+    # Rules consist of frequent items, so no others matter.
+    history = (scans.where("customer_id is not null").select("customer_id", "item").join(cut_lineage(singles.select("item")), "item", "left_semi")
+               .groupBy("customer_id").agg(F.collect_set("item").alias("items")))
+    fitting = (history.withColumn("bought", F.explode("items")).join(offers, "bought")
+               .where(F.size(F.array_except("antecedent", "items")) == 0).select("customer_id", "items", F.inline("offers")))
+    best = (fitting.where(~F.array_contains("items", F.col("item")))
+            .groupBy("customer_id", "item").agg(F.max("confidence").alias("score")))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    return best.withColumn("rank", F.row_number().over(order)).select("customer_id", "item", "score", "rank")
+
+
 def recommend_items_for_customers(spark: SparkSession, tables_dir: str, min_support: float = 0.01,
                                   min_confidence: float = 0.1) -> DataFrame:
     """Items that the rules of all baskets point to from what a loyalty customer has bought, but which they lack."""
@@ -111,17 +132,7 @@ def recommend_items_for_customers(spark: SparkSession, tables_dir: str, min_supp
     itemsets = cut_lineage(mining.frequent_itemsets(baskets, min_support))
     rules = cut_lineage(mining.rules_from_itemsets(itemsets, min_confidence)
                         .select("antecedent", F.col("consequent")[0].alias("item"), "confidence"))
-    history = cut_lineage(scans.where("customer_id is not null").select("customer_id", "item").distinct())
-    # A customer meets a rule through each item of its antecedent, and fits it once all have been met.
-    parts = rules.withColumn("rule", F.struct("antecedent", "item")).select(
-        F.explode("antecedent").alias("bought"), F.size("antecedent").alias("size"), "rule", "confidence")
-    fitting = (history.withColumnRenamed("item", "bought").join(parts, "bought")
-               .groupBy("customer_id", "rule").agg(F.count("*").alias("met"), F.first("size").alias("size"), F.first("confidence").alias("confidence"))
-               .where("met = size"))
-    best = (fitting.groupBy("customer_id", F.col("rule.item").alias("item")).agg(F.max("confidence").alias("score"))
-            .join(history, ["customer_id", "item"], "left_anti"))
-    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
-    return best.withColumn("rank", F.row_number().over(order)).select("customer_id", "item", "score", "rank")
+    return recommended_items(scans, itemsets, rules)
 
 
 def frequent_purchase_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -90,3 +91,9 @@ def test_recommendations_match_plain_rules(spark, tiny_tables):
             want[customer, y] = (round(-score, 9), rank)
     rows = jobs.recommend_items_for_customers(spark, tiny_tables, min_support=0.05).collect()
     assert {(r.customer_id, r["item"]): (round(r.score, 9), r["rank"]) for r in rows} == want
+
+
+def test_recommendations_shuffle_customers_not_the_rules_they_meet(spark, tiny_tables):
+    plan = jobs.recommend_items_for_customers(spark, tiny_tables, min_support=0.05)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and {re.sub(r"#\w+", "", key) for key in keys} == {"customer_id"}
