@@ -271,3 +271,18 @@ def test_time_follows_the_length_of_pages_with_unclosed_tags():
             page_text.main_text(unit * times, {})
             took.append(time.process_time() - start)
         assert took[1] < 40 * max(took[0], 0.02), unit
+
+
+def test_shingles_of_all_texts_are_computed_and_shuffled_once_for_the_index(spark, monkeypatch):
+    plans, cut = [], jaccard_join.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(jaccard_join, "cut_lineage", noted)
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
+    texts = spark.createDataFrame([(1, words), (2, f"{words} more"), (3, "another text that links with nothing at all"), (4, words)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.link_texts(texts).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 1}
+    assert max(plan.count("MapInPandas") for plan in plans) == 1
