@@ -286,3 +286,17 @@ def test_shingles_of_all_texts_are_computed_and_shuffled_once_for_the_index(spar
     found = {r.doc_id: r.component_id for r in jaccard_join.link_texts(texts).collect()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 1}
     assert max(plan.count("MapInPandas") for plan in plans) == 1
+
+
+def test_only_texts_in_a_pair_are_shuffled_to_compare_them(spark):
+    texts = spark.createDataFrame([(i, f"one two three four five six seven {i // 2}") for i in range(40)], "set long, text string")
+    pairs = spark.createDataFrame([(1, 0), (3, 2), (5, 0)], "a long, b long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        linked = jaccard_join._linked(pairs, texts)
+        assert sorted(map(tuple, linked.collect())) == [(1, 0), (3, 2)]
+        # Both sides are reduced to the texts of a pair before they are dealt out.
+        assert linked._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
