@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import plain
 from ledgerline.llm import (decontamination, jaccard_join, licences, page_text, quality, repeated_passages,
                             sentencepiece_codec, sharding, toxicity, url_rules)
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.suffix_array import suffix_array
+from ledgerline.llm.suffix_array import repeated_starts, suffix_array
 
 SCHEMA = "doc_id long, text string, items string, spans string, node string, shard string"
 
@@ -120,6 +121,20 @@ def test_suffix_array_sorts_all_suffixes():
         assert order == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+def test_repeated_strings_are_found_in_little_memory():
+    data = np.random.default_rng(1).integers(97, 123, 500_000, np.uint8)
+    data[300_000:300_300] = data[:300]
+    room = np.arange(len(data), 0, -1, dtype=np.int32)
+    tracemalloc.start()
+    try:
+        starts = repeated_starts(data, room, 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.flatnonzero(starts).tolist() == [*range(101), *range(300_000, 300_101)]
+    assert peak < 32 * len(data)
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, texts):
     words = texts[40].split()
     items = [(1, " ".join(words[3:30])), (2, texts[60]), (3, None), (4, ""), (5, "One"), (6, "two, words"), (7, " ".join(words[50:63])),
