@@ -39,22 +39,26 @@ def state_partitions(spark: SparkSession, count: int | None):
 
     Streaming state is split by the shuffle partition count in force when a
     query first starts; size it to the cluster's cores rather than to batch
-    shuffles. The session setting is restored afterwards.
+    shuffles. Such a query keeps only the newest version of its state in memory.
+    Older ones, which only a batch that runs again needs, are read back from the
+    checkpoint. The session settings are restored afterwards.
     """
     from contextlib import contextmanager
 
     @contextmanager
     def scope():
-        key = "spark.sql.shuffle.partitions"
+        partitions, versions = "spark.sql.shuffle.partitions", "spark.sql.streaming.maxBatchesToRetainInMemory"
         if count is None:
             yield
             return
-        old = spark.conf.get(key)
-        spark.conf.set(key, str(count))
+        old = {key: spark.conf.get(key) for key in (partitions, versions)}
+        spark.conf.set(partitions, str(count))
+        spark.conf.set(versions, str(min(int(old[versions]), 1)))
         try:
             yield
         finally:
-            spark.conf.set(key, old)
+            for key, value in old.items():
+                spark.conf.set(key, value)
     return scope()
 
 

@@ -41,3 +41,20 @@ def test_hours_come_once_and_final(spark, tmp_path, cuts):
             jobs.stream_final_store_hours(jobs.arriving_files(spark, inbox, schema), f"{tmp_path}/hours", f"{tmp_path}/checkpoint")
     got = spark.read.parquet(f"{tmp_path}/hours").collect()
     assert len(got) == len(want) and {(r.store_id, r.window_start): (r.units, r.events) for r in got} == want
+
+
+def test_only_the_newest_version_of_the_state_stays_in_memory(spark, tmp_path):
+    inbox, schema = f"{tmp_path}/inbox", spark.createDataFrame([], SCHEMA).schema
+    for number in range(2):  # scans made up for the test; each file comes days after the one before
+        ts = datetime(2026, 3, 1) + number * timedelta(days=9)
+        rows = [(number * 4000 + event, 1, ts, ts, "tea", 1) for event in range(4000)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+    before = spark.conf.get("spark.sql.streaming.maxBatchesToRetainInMemory")
+    with jobs.state_partitions(spark, 2):
+        query = jobs.stream_dedupe_events(jobs.arriving_files(spark, inbox, schema), f"{tmp_path}/events", f"{tmp_path}/checkpoint",
+                                          columns=("event_id", "ts"))
+    states = [batch["stateOperators"][0] for batch in query.recentProgress if batch["numInputRows"]]
+    first, second = [state["memoryUsedBytes"] / state["numRowsTotal"] for state in states]
+    assert second < 1.2 * first
+    assert spark.conf.get("spark.sql.streaming.maxBatchesToRetainInMemory") == before
+    assert spark.read.parquet(f"{tmp_path}/events").count() == 8000
